@@ -8,9 +8,11 @@ running it, so callers can write, show or test it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riffle.operators import approx, catalogue, cleaning, kpis, plays
-from riffle.sources import tables
+from riffle.functions.text import is_missing
+from riffle.operators import approx, catalogue, cleaning, files, kpis, plays, quality
+from riffle.sources import play_objects, tables
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,14 +35,12 @@ def null_tokens_in_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = tables.plays(spark, tables_dir)
-    return cleaning.drop_incomplete(cleaning.replace_null_tokens(p)).select(*p.columns)
+    return _keep_complete(tables.plays(spark, tables_dir))
 
 
 def complete_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete catalogue rows, values as stored (tokens only decide dropping)."""
-    t = tables.tracks(spark, tables_dir)
-    return _keep_complete(t)
+    return _keep_complete(tables.tracks(spark, tables_dir))
 
 
 def complete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,12 +48,8 @@ def complete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _keep_complete(df: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from riffle.functions.text import is_missing
-    from riffle.operators.cleaning import text_columns
-
-    texts = set(text_columns(df))
+    """Rows with no NULL and no token in any column, values as stored."""
+    texts = set(cleaning.text_columns(df))
     cond = None
     for c in df.columns:
         flag = is_missing(F.col(f"`{c}`"), c in texts)
@@ -146,3 +142,96 @@ def approx_unique_listeners_per_genre(spark: SparkSession, tables_dir: str) -> D
 
 def approx_top_artist_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_artist_per_hour(_valid(spark, tables_dir), _clean(spark, tables_dir))
+
+
+# Quality ------------------------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {
+        "users": tables.users(spark, tables_dir),
+        "plays": tables.plays(spark, tables_dir),
+        "tracks": tables.tracks(spark, tables_dir),
+    }
+
+
+def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_values(_raw_tables(spark, tables_dir))
+
+
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_rows(_raw_tables(spark, tables_dir))
+
+
+def column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_types(_raw_tables(spark, tables_dir))
+
+
+def invalid_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_ids(_raw_tables(spark, tables_dir))
+
+
+def invalid_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_timestamps(tables.plays(spark, tables_dir))
+
+
+def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.key_uniqueness(
+        {"users": (tables.users(spark, tables_dir), "user_id"), "tracks": (tables.tracks(spark, tables_dir), "track_id")}
+    )
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(_raw_tables(spark, tables_dir))
+
+
+def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required columns of the three tables and of every play file's header."""
+    raw = _raw_tables(spark, tables_dir)
+    of_tables = quality.required_columns_of_tables(spark, raw)
+    of_files = quality.required_columns_of_files(files.file_headers(tables.play_files(spark, tables_dir)))
+    return of_tables.unionByName(of_files)
+
+
+def source_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and tracks row counts and the play files' data-record count."""
+    counts = quality.table_counts(
+        {"users": tables.users(spark, tables_dir), "tracks": tables.tracks(spark, tables_dir)}
+    ).unionByName(
+        files.data_record_count(tables.play_files(spark, tables_dir)).select(F.lit("plays").alias("dataset"), "n_rows")
+    )
+    return quality.source_present(counts)
+
+
+def quality_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    raw = _raw_tables(spark, tables_dir)
+    return quality.quality_gate(
+        quality.quality_report(raw),
+        quality.required_columns_of_tables(spark, raw),
+        quality.source_present(quality.table_counts(raw)),
+        strict=strict,
+    )
+
+
+# Play files as a table of objects -------------------------------------------
+
+
+def ingest_file_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.object_selection(tables.play_files(spark, tables_dir))
+
+
+def play_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.file_headers(tables.play_files(spark, tables_dir))
+
+
+def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.file_ingest_summary(tables.play_files(spark, tables_dir))
+
+
+def late_file_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.late_file_plays(tables.play_files(spark, tables_dir))
+
+
+def play_log_of_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged play log of the '.csv' objects held in the play_files table."""
+    return play_objects.parse_play_objects(files.csv_objects(tables.play_files(spark, tables_dir)))
