@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.functions.text import is_missing
-from riffle.operators import approx, catalogue, cleaning, files, kpis, plays, quality
+from riffle.operators import approx, catalogue, cleaning, conform, files, kpis, plays, quality
 from riffle.sources import play_objects, tables
 
 
@@ -235,3 +235,14 @@ def late_file_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def play_log_of_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged play log of the '.csv' objects held in the play_files table."""
     return play_objects.parse_play_objects(files.csv_objects(tables.play_files(spark, tables_dir)))
+
+
+# Warehouse shape ----------------------------------------------------------
+
+
+def conform_genre_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conform_genre_kpis(genre_kpis(spark, tables_dir))
+
+
+def conform_hourly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conform_hourly_kpis(hourly_kpis(spark, tables_dir))
