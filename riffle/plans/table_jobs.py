@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from riffle.functions.text import is_missing
 from riffle.operators import approx, catalogue, cleaning, conform, files, kpis, plays, quality
-from riffle.sources import play_objects, tables
+from riffle.session import fresh_dir
+from riffle.sources import play_objects, staging, tables
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,3 +247,32 @@ def conform_genre_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_hourly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform.conform_hourly_kpis(hourly_kpis(spark, tables_dir))
+
+
+# Jobs that write ------------------------------------------------------------
+
+
+def staged_csv_round_trip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Stage the play log as CSV (replacing the folder) and read it back as text."""
+    target = folder or fresh_dir(spark, "staged-plays")
+    return staging.csv_round_trip(spark, tables.plays(spark, tables_dir), target)
+
+
+def clean_inputs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write cleaned copies of users, tracks and plays; rows in and kept per dataset."""
+    from riffle.plans.daily import clean_inputs as clean_all
+
+    target = out_root or fresh_dir(spark, "clean")
+    _, summary = clean_all(spark, _raw_tables(spark, tables_dir), target)
+    return summary
+
+
+def play_log_by_date(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write valid plays partitioned by listen date; per date, plays and listeners."""
+    target = folder or fresh_dir(spark, "plays-by-date")
+    staging.write_by_date(kpis.with_listen_date(_valid(spark, tables_dir)), target)
+    return (
+        spark.read.parquet(target)
+        .groupBy("listen_date")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("plays"), F.count_distinct("user_id").cast("bigint").alias("listeners"))
+    )
