@@ -29,14 +29,19 @@ def valid_plays(
     """The typed play log both KPI jobs read.
 
     One row per valid play, repeats kept: ``user_id`` and ``track_id`` as
-    bigint, ``listen_ts`` as timestamp_ntz and ``hour`` (0-23). A narrow
-    projection and filter, so it fuses into the scan's code-generated stage.
+    bigint, ``listen_ts`` as timestamp_ntz and ``hour`` (0-23).
+
+    The three parses run once per row inside a one-row generator. Written as
+    a plain select and filter, the optimizer would copy the parse
+    expressions into the filter it pushes down, and every row would be
+    parsed twice.
     """
-    typed = plays.select(
+    parsed = F.struct(
         digit_id(user_col).alias("user_id"),
         digit_id(track_col).alias("track_id"),
         listen_ts(time_col).alias("listen_ts"),
     )
+    typed = plays.select(F.inline(F.array(parsed)))
     return typed.where(
         F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col("listen_ts").isNotNull()
     ).withColumn("hour", F.hour("listen_ts"))

@@ -35,3 +35,4 @@ def plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def play_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, PLAY_FILES)
+
