@@ -54,6 +54,16 @@ def enriched_plays(valid: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def _grouped_catalogue(clean: DataFrame) -> DataFrame:
+    """Clean catalogue rows that matter to genre measures, with ``c``, how many
+    identical rows each stands for. Grouping first keeps a track listed very
+    many times (exact repeats) from landing on one task in later steps."""
+    cat = with_popularity(clean).select("track_id", "track_genre", "duration_ms", "popularity_value")
+    return cat.groupBy("track_id", "track_genre", "duration_ms", "popularity_value").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+
+
 def genre_kpis(valid: DataFrame, clean: DataFrame) -> DataFrame:
     """Per-genre KPIs as the daily job defines them.
 
@@ -64,20 +74,20 @@ def genre_kpis(valid: DataFrame, clean: DataFrame) -> DataFrame:
     ``track_id`` the joined row with the largest duration * popularity, ties
     to the earliest play and then the lowest id.
     """
-    cat = with_popularity(clean).select("track_id", "track_genre", "duration_ms", "popularity_value")
-    # m counts clean rows per track across all genres; the window runs over
-    # the catalogue, never over plays, and leaves it partitioned by track_id
-    # for the join that follows.
-    cat = cat.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("track_id")))
+    cat = _grouped_catalogue(clean)
+    # m counts clean rows per track across all genres. The window runs over
+    # the grouped catalogue (distinct rows per track), never over plays, and
+    # leaves it partitioned by track_id for the join that follows.
+    cat = cat.withColumn("m", F.sum("c").over(Window.partitionBy("track_id")))
     rows = cat.join(track_plays(valid), "track_id")
 
-    n, m, d = F.col("n"), F.col("m"), F.col("duration_ms")
+    n, m, c, d = F.col("n"), F.col("m"), F.col("c"), F.col("duration_ms")
     score100 = d.cast("double") * F.col("popularity_value")
     has_d = d.isNotNull()
     out = rows.groupBy("track_genre").agg(
-        F.sum(n * n * m).alias("listen_count"),
-        (F.sum(F.when(has_d, n * d)) / F.sum(F.when(has_d, n))).alias("avg_track_duration"),
-        (F.coalesce(F.sum(n.cast("double") * score100), F.lit(0.0)) / F.lit(100.0)).alias("popularity_index"),
+        F.sum(n * n * m * c).alias("listen_count"),
+        (F.sum(F.when(has_d, n * c * d)) / F.sum(F.when(has_d, n * c))).alias("avg_track_duration"),
+        (F.coalesce(F.sum((n * c).cast("double") * score100), F.lit(0.0)) / F.lit(100.0)).alias("popularity_index"),
         F.min_by(
             F.col("track_id"),
             F.when(
@@ -85,7 +95,7 @@ def genre_kpis(valid: DataFrame, clean: DataFrame) -> DataFrame:
                 F.struct((-score100).alias("s"), F.col("first_play").alias("t"), F.col("track_id").alias("k")),
             ),
         ).alias("track_id"),
-        F.sum(n).alias("plays"),
+        F.sum(n * c).alias("plays"),
     )
     return out.select(
         "track_genre",
@@ -174,9 +184,9 @@ def genre_kpis_by_date(valid: DataFrame, clean: DataFrame) -> DataFrame:
     """Per listen date and genre: joined rows, distinct listeners, mean
     duration and popularity index (inner join: unknown tracks drop out)."""
     dated = with_listen_date(valid)
-    cat = with_popularity(clean).select("track_id", "track_genre", "duration_ms", "popularity_value")
+    cat = _grouped_catalogue(clean)
     dt = dated.groupBy("listen_date", "track_id").agg(F.count(F.lit(1)).alias("n"))
-    n, d = F.col("n"), F.col("duration_ms")
+    n, d = F.col("n") * F.col("c"), F.col("duration_ms")
     score100 = d.cast("double") * F.col("popularity_value")
     measures = (
         dt.join(cat, "track_id")
