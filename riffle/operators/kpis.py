@@ -79,7 +79,8 @@ def genre_kpis(valid: DataFrame, clean: DataFrame) -> DataFrame:
     # the grouped catalogue (distinct rows per track), never over plays, and
     # leaves it partitioned by track_id for the join that follows.
     cat = cat.withColumn("m", F.sum("c").over(Window.partitionBy("track_id")))
-    rows = cat.join(track_plays(valid), "track_id")
+    # A catalogue row without a genre counts in m but forms no genre group.
+    rows = cat.where(F.col("track_genre").isNotNull()).join(track_plays(valid), "track_id")
 
     n, m, c, d = F.col("n"), F.col("m"), F.col("c"), F.col("duration_ms")
     score100 = d.cast("double") * F.col("popularity_value")
@@ -189,7 +190,7 @@ def genre_kpis_by_date(valid: DataFrame, clean: DataFrame) -> DataFrame:
     n, d = F.col("n") * F.col("c"), F.col("duration_ms")
     score100 = d.cast("double") * F.col("popularity_value")
     measures = (
-        dt.join(cat, "track_id")
+        dt.join(cat.where(F.col("track_genre").isNotNull()), "track_id")
         .groupBy("listen_date", "track_genre")
         .agg(
             F.sum(n).alias("plays"),

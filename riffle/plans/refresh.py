@@ -3,7 +3,8 @@
 Each run takes only the play objects that arrived since the last run (the
 ingest's checkpoint is the durable record of what was taken), appends their
 records to the Parquet play log exactly once, and rewrites the genre and
-hourly KPI tables from the whole log. A run stopped at any point is simply
+hourly KPI tables from the whole log, ordered by their key (both are small:
+one row per genre, one per hour). A run stopped at any point is simply
 run again.
 """
 
@@ -33,6 +34,8 @@ def refresh(
     valid = plays.valid_plays(read_play_log(spark, log_path))
     clean = catalogue.clean_tracks(tracks)
     return {
-        "genre": staging.write_parquet(kpis.genre_kpis(valid, clean), _path(state_root, "genre_kpis")),
-        "hourly": staging.write_parquet(kpis.hourly_kpis(valid, clean), _path(state_root, "hourly_kpis")),
+        "genre": staging.write_parquet(
+            kpis.genre_kpis(valid, clean).orderBy("track_genre"), _path(state_root, "genre_kpis")
+        ),
+        "hourly": staging.write_parquet(kpis.hourly_kpis(valid, clean).orderBy("hour"), _path(state_root, "hourly_kpis")),
     }
