@@ -310,3 +310,29 @@ def orphan_plays(valid: DataFrame, clean: DataFrame, raw_tracks: DataFrame) -> D
     return per_track.join(raw, "track_id", "left").select(
         "track_id", "plays", "listeners", F.coalesce(F.col("raw"), F.lit(False)).alias("in_catalogue")
     )
+
+
+def genre_label_variants(valid: DataFrame, clean: DataFrame) -> DataFrame:
+    """Genre texts that differ only in case or surrounding spaces.
+
+    The KPIs group by the exact genre text, so 'ROCK' and 'rock ' are
+    separate genres. One row per spelling of every genre written more than
+    one way (key: lower-cased, spaces trimmed): its clean catalogue rows and
+    the joined rows its plays give.
+    """
+    key = F.lower(F.trim(F.col("track_genre")))
+    spellings = clean.groupBy(key.alias("genre_key"), "track_genre", "track_id").agg(F.count(F.lit(1)).alias("k"))
+    n = valid.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+    per_spelling = (
+        spellings.join(n, "track_id", "left")
+        .groupBy("genre_key", "track_genre")
+        .agg(
+            F.sum("k").cast("bigint").alias("catalogue_rows"),
+            F.coalesce(F.sum(F.col("k") * F.col("n")), F.lit(0)).cast("bigint").alias("plays"),
+        )
+    )
+    # Genre keys are few (one per genre), so this window is small.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("genre_key"))
+    return per_spelling.withColumn("spellings", variants).where(F.col("spellings") > 1).select(
+        "genre_key", "track_genre", "catalogue_rows", "plays"
+    )

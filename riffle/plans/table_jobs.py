@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riffle.functions.text import is_missing
 from riffle.operators import approx, catalogue, cleaning, conform, files, kpis, plays, quality
+from riffle.plans import daily
 from riffle.session import fresh_dir
 from riffle.sources import play_objects, staging, tables
 
@@ -260,10 +261,8 @@ def staged_csv_round_trip(spark: SparkSession, tables_dir: str, folder: str | No
 
 def clean_inputs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write cleaned copies of users, tracks and plays; rows in and kept per dataset."""
-    from riffle.plans.daily import clean_inputs as clean_all
-
     target = out_root or fresh_dir(spark, "clean")
-    _, summary = clean_all(spark, _raw_tables(spark, tables_dir), target)
+    _, summary = daily.clean_inputs(spark, _raw_tables(spark, tables_dir), target)
     return summary
 
 
@@ -276,3 +275,7 @@ def play_log_by_date(spark: SparkSession, tables_dir: str, folder: str | None =
         .groupBy("listen_date")
         .agg(F.count(F.lit(1)).cast("bigint").alias("plays"), F.count_distinct("user_id").cast("bigint").alias("listeners"))
     )
+
+
+def genre_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.genre_label_variants(_valid(spark, tables_dir), _clean(spark, tables_dir))

@@ -36,8 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a local test
-    session, a fresh folder is made and registered as the checkpoint folder.
+    checkpoint directory). Only when neither is set and the session runs in
+    local mode, as in tests, a fresh folder is made and registered as the
+    checkpoint folder; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor shares")
     made = tempfile.mkdtemp(prefix="riffle-checkpoints-")
     log.warning("spark.checkpoint.dir is not set; using %s, which only suits local runs", made)
     sc.setCheckpointDir(made)
