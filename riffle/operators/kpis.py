@@ -127,35 +127,47 @@ def _bucket_rows(ht: DataFrame, clean: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def _bucket_top_artist(ht: DataFrame, clean: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per bucket: the artists text on most joined rows, with its row count."""
-    artist_rows = clean.groupBy("track_id", "artists").agg(F.count(F.lit(1)).alias("k"))
-    per_artist = (
-        ht.join(artist_rows, "track_id")
-        .groupBy(*keys, "artists")
-        .agg(F.sum(F.col("n") * F.col("k")).alias("c"))
-    )
-    return per_artist.groupBy(*keys).agg(
-        _top_by_count("artists", "c").alias("top_artist"), F.max("c").alias("top_artist_rows")
-    )
-
-
-def _bucket_listeners(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per bucket: exact distinct users (dedup by bucket and user, then count)."""
-    return (
-        valid.select(*keys, "user_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("unique_listeners"))
-    )
+def _artist_rows(clean: DataFrame) -> DataFrame:
+    """(track_id, artists, k): clean catalogue rows per track and artists
+    text, with ``first`` marking one row per track."""
+    rows = clean.groupBy("track_id", "artists").agg(F.count(F.lit(1)).alias("k"))
+    # A window over the catalogue aggregate: one row per distinct artists
+    # text of a track, never plays.
+    first = F.row_number().over(Window.partitionBy("track_id").orderBy("artists")) == 1
+    return rows.withColumn("first", first)
 
 
 def _hourly(valid: DataFrame, clean: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ht = _hour_track_counts(valid, keys)
-    out = (
-        _bucket_rows(ht, clean, keys)
-        .join(_bucket_listeners(valid, keys), list(keys))
-        .join(_bucket_top_artist(ht, clean, keys), list(keys), "left")
+    """Hourly KPIs per ``keys`` from one scan of the plays.
+
+    One grouping-sets aggregate gives, in a single shuffle, both (bucket,
+    track) play counts (``gid`` 1) and the distinct (bucket, user) pairs
+    (``gid`` 2). That result meets the per-artist catalogue counts once, and
+    two further aggregates (by bucket and artist, then by bucket) give the
+    joined-row count, distinct tracks, distinct listeners and the top artist.
+    """
+    keys = list(keys)
+    sets = valid.groupingSets([[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    )
+    joined = sets.join(_artist_rows(clean), "track_id", "left")
+    track_row = F.col("gid") == 1
+    n, k = F.col("n"), F.col("k")
+    per_artist = joined.groupBy(*keys, "artists").agg(
+        F.sum(F.when(track_row & F.col("artists").isNotNull(), n * k)).alias("c"),
+        F.sum(F.when(track_row, n * F.coalesce(k, F.lit(1)))).alias("rows"),
+        F.count_if(track_row & (F.col("first") | F.col("artists").isNull())).alias("tracks"),
+        F.count_if(F.col("gid") == 2).alias("listeners"),
+    )
+    top = F.min_by(
+        F.col("artists"),
+        F.when(F.col("c").isNotNull(), F.struct((-F.col("c")).alias("neg"), F.col("artists").alias("v"))),
+    )
+    out = per_artist.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("tracks").alias("tracks"),
+        F.sum("listeners").alias("unique_listeners"),
+        top.alias("top_artist"),
     )
     return out.select(
         *keys,
@@ -183,32 +195,41 @@ def hourly_kpis_by_date(valid: DataFrame, clean: DataFrame) -> DataFrame:
 
 def genre_kpis_by_date(valid: DataFrame, clean: DataFrame) -> DataFrame:
     """Per listen date and genre: joined rows, distinct listeners, mean
-    duration and popularity index (inner join: unknown tracks drop out)."""
+    duration and popularity index (inner join: unknown tracks drop out).
+
+    One scan: a grouping-sets aggregate gives (date, track) play counts
+    (``gid`` 1) and distinct (date, track, user) triples (``gid`` 0) in one
+    shuffle; joined to the grouped catalogue, a first aggregate by (date,
+    genre, user) dedups listeners across a genre's tracks while summing the
+    measures on the rows without a user, and a second one by (date, genre)
+    finishes both.
+    """
     dated = with_listen_date(valid)
-    cat = _grouped_catalogue(clean)
-    dt = dated.groupBy("listen_date", "track_id").agg(F.count(F.lit(1)).alias("n"))
+    keys = ["listen_date", "track_id"]
+    sets = dated.groupingSets([keys, [*keys, "user_id"]], *keys, "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    )
+    cat = _grouped_catalogue(clean).where(F.col("track_genre").isNotNull())
+    totals = F.col("gid") == 1
     n, d = F.col("n") * F.col("c"), F.col("duration_ms")
     score100 = d.cast("double") * F.col("popularity_value")
-    measures = (
-        dt.join(cat.where(F.col("track_genre").isNotNull()), "track_id")
-        .groupBy("listen_date", "track_genre")
+    per_user = (
+        sets.join(cat, "track_id")
+        .groupBy("listen_date", "track_genre", "user_id")
         .agg(
-            F.sum(n).alias("plays"),
-            (F.sum(F.when(d.isNotNull(), n * d)) / F.sum(F.when(d.isNotNull(), n))).alias("avg_track_duration"),
-            (F.coalesce(F.sum(n.cast("double") * score100), F.lit(0.0)) / F.lit(100.0)).alias("popularity_index"),
+            F.sum(F.when(totals, n)).alias("plays"),
+            F.sum(F.when(totals & d.isNotNull(), n * d)).alias("dur"),
+            F.sum(F.when(totals & d.isNotNull(), n)).alias("dur_n"),
+            F.sum(F.when(totals, n.cast("double") * score100)).alias("score"),
         )
     )
-    genres = clean.select("track_id", "track_genre").distinct()
-    listeners = (
-        dated.select("listen_date", "track_id", "user_id")
-        .distinct()
-        .join(genres, "track_id")
-        .select("listen_date", "track_genre", "user_id")
-        .distinct()
-        .groupBy("listen_date", "track_genre")
-        .agg(F.count(F.lit(1)).alias("unique_listeners"))
+    out = per_user.groupBy("listen_date", "track_genre").agg(
+        F.sum("plays").alias("plays"),
+        F.count_if(F.col("user_id").isNotNull()).alias("unique_listeners"),
+        (F.sum("dur") / F.sum("dur_n")).alias("avg_track_duration"),
+        (F.coalesce(F.sum("score"), F.lit(0.0)) / F.lit(100.0)).alias("popularity_index"),
     )
-    return measures.join(listeners, ["listen_date", "track_genre"]).select(
+    return out.select(
         "listen_date",
         "track_genre",
         F.col("plays").cast("bigint").alias("plays"),
