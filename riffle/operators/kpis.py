@@ -85,8 +85,12 @@ def genre_kpis(valid: DataFrame, clean: DataFrame) -> DataFrame:
     n, m, c, d = F.col("n"), F.col("m"), F.col("c"), F.col("duration_ms")
     score100 = d.cast("double") * F.col("popularity_value")
     has_d = d.isNotNull()
+    # n * n * m can pass 2**63 for a hit track in a very large log; summing
+    # in decimal(38, 0) keeps it exact, and the cast below refuses, rather
+    # than wraps, a total that does not fit the bigint column.
+    wide_n = n.cast("decimal(38,0)")
     out = rows.groupBy("track_genre").agg(
-        F.sum(n * n * m * c).alias("listen_count"),
+        F.sum(wide_n * wide_n * m * c).alias("listen_count"),
         (F.sum(F.when(has_d, n * c * d)) / F.sum(F.when(has_d, n * c))).alias("avg_track_duration"),
         (F.coalesce(F.sum((n * c).cast("double") * score100), F.lit(0.0)) / F.lit(100.0)).alias("popularity_index"),
         F.min_by(
@@ -98,9 +102,13 @@ def genre_kpis(valid: DataFrame, clean: DataFrame) -> DataFrame:
         ).alias("track_id"),
         F.sum(n * c).alias("plays"),
     )
+    fits = F.col("listen_count").between(F.lit(-(2**63)), F.lit(2**63 - 1))
+    listen_count = F.when(fits | F.col("listen_count").isNull(), F.col("listen_count").cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit("listen_count exceeds bigint for genre "), F.col("track_genre")))
+    )
     return out.select(
         "track_genre",
-        F.col("listen_count").cast("bigint").alias("listen_count"),
+        listen_count.cast("bigint").alias("listen_count"),
         F.col("avg_track_duration").cast("double").alias("avg_track_duration"),
         "popularity_index",
         "track_id",
