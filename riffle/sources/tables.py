@@ -9,12 +9,6 @@ TRACKS = "tracks"
 PLAYS = "plays"
 PLAY_FILES = "play_files"
 
-# The columns each raw source is expected to carry, in their stored order.
-USER_COLUMNS = ("user_id", "username", "created_at")
-TRACK_COLUMNS = ("track_id", "title", "artists", "album_name", "track_genre", "duration_ms", "popularity")
-PLAY_COLUMNS = ("user_id", "track_id", "listen_time")
-PLAY_LOG_COLUMNS = ("user_id", "track_id", "listen_time", "device")
-
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table, stored as ``<tables_dir>/<name>.parquet``."""
