@@ -200,7 +200,7 @@ def source_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = quality.table_counts(
         {"users": tables.users(spark, tables_dir), "tracks": tables.tracks(spark, tables_dir)}
     ).unionByName(
-        files.data_record_count(tables.play_files(spark, tables_dir)).select(F.lit("plays").alias("dataset"), "n_rows")
+        files.data_record_count(_objects(spark, tables_dir)).select(F.lit("plays").alias("dataset"), "n_rows")
     )
     return quality.source_present(counts)
 
@@ -226,17 +226,22 @@ def play_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.file_headers(tables.play_files(spark, tables_dir))
 
 
+def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The play_files table, spread for parsing (one whole file per row)."""
+    return play_objects.spread_objects(tables.play_files(spark, tables_dir))
+
+
 def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.file_ingest_summary(tables.play_files(spark, tables_dir))
+    return files.file_ingest_summary(_objects(spark, tables_dir))
 
 
 def late_file_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.late_file_plays(tables.play_files(spark, tables_dir))
+    return files.late_file_plays(_objects(spark, tables_dir))
 
 
 def play_log_of_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged play log of the '.csv' objects held in the play_files table."""
-    return play_objects.parse_play_objects(files.csv_objects(tables.play_files(spark, tables_dir)))
+    return play_objects.parse_play_objects(files.csv_objects(_objects(spark, tables_dir)))
 
 
 # Warehouse shape ----------------------------------------------------------

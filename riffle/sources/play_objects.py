@@ -98,6 +98,21 @@ def parse_play_objects(
     )
 
 
+def spread_objects(objects: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Deal objects round-robin over at least ``min_tasks`` partitions
+    (default: the default parallelism) when they sit in fewer.
+
+    Each row holds a whole file, and parsing it is far more work than moving
+    it, so a table of objects stored as one row group, or a listing of small
+    files packed into a few partitions, is spread before parsing. Inputs
+    already spread over enough partitions are returned unchanged.
+    """
+    target = min_tasks or objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= target:
+        return objects
+    return objects.repartition(target)
+
+
 def list_objects(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Objects under ``root`` at any depth whose file name matches ``glob``
     (case-sensitive): ``path`` (the key relative to ``root``), ``content``
@@ -134,4 +149,4 @@ def read_play_objects(spark: SparkSession, root: str) -> DataFrame:
     objects = list_objects(spark, root)
     if objects.select("path").isEmpty():
         raise FileNotFoundError(f"no .csv play objects under {root}")
-    return parse_play_objects(objects)
+    return parse_play_objects(spread_objects(objects))
