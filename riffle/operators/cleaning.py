@@ -7,7 +7,7 @@ otherwise rewrite the values they keep.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,22 @@ def normalise_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*normalised_names(df.columns))
 
 
+# Catalogue column names of the warehouse table definition, mapped to the
+# names the KPI code reads.
+CATALOGUE_DDL_NAMES: dict[str, str] = {"genre": "track_genre", "duration": "duration_ms", "artist": "artists"}
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str] = CATALOGUE_DDL_NAMES) -> DataFrame:
+    """Rename the columns present in ``mapping``; others are left alone.
+
+    Raises ``ValueError`` when a new name is already taken by another column.
+    """
+    names = [mapping.get(c, c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"renaming {dict(mapping)} makes duplicate columns: {names}")
+    return df.toDF(*names)
+
+
 def clean(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Tokens to NULL, drop incomplete rows, normalise names."""
     return normalise_columns(drop_incomplete(replace_null_tokens(df, tokens=tokens)))

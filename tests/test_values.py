@@ -78,3 +78,11 @@ def test_cleaning_twice_keeps_every_row(spark):
     assert once.columns == ["name", "some_value"]
     assert sorted(tuple(r) for r in once.collect()) == [("a", "1"), ("c", " "), ("c", " ")]
     assert once.count() == cleaning.clean(once).count()
+
+
+def test_ddl_style_catalogue_names_map_to_kpi_names(spark):
+    df = spark.createDataFrame([(1, "Ada", "rock", 1000)], "track_id bigint, artist string, genre string, duration bigint")
+    assert cleaning.rename_columns(df).columns == ["track_id", "artists", "track_genre", "duration_ms"]
+    clash = spark.createDataFrame([("a", "b")], "genre string, track_genre string")
+    with pytest.raises(ValueError):
+        cleaning.rename_columns(clash)
