@@ -85,12 +85,42 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert 0 < r.track_diversity_index <= 1
 
 
+def _subtrees(plan: str, marker: str) -> list[str]:
+    """Text of every subtree of a plan tree string whose root line has ``marker``."""
+    lines = plan.splitlines()
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :|+-"))
+
+    out = []
+    for i, line in enumerate(lines):
+        if marker in line:
+            d, body = depth(line), [line]
+            for nxt in lines[i + 1 :]:
+                if depth(nxt) <= d:
+                    break
+                body.append(nxt)
+            out.append("\n".join(body))
+    return out
+
+
 def test_kpi_plans_use_no_python_and_no_play_sized_window(spark, data_root):
     d = f"{data_root}/sf0.001"
     for df in (table_jobs.genre_kpis(spark, d), table_jobs.hourly_kpis(spark, d), table_jobs.quality_report(spark, d)):
+        df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    optimized = table_jobs.genre_kpis(spark, d)._jdf.queryExecution().optimizedPlan().toString()
+    genre = table_jobs.genre_kpis(spark, d)
+    genre.write.format("noop").mode("overwrite").save()
+    final = genre._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    windows = _subtrees(final, "Window ")
     # The only window counts catalogue rows per track; plays never reach it.
-    for block in optimized.split("Window [")[1:]:
-        assert "listen_time" not in block.split("\n", 1)[0]
+    assert windows and all("plays.parquet" not in w for w in windows)
+    assert all("tracks.parquet" in w for w in windows)
+
+
+def test_hourly_kpis_read_the_play_log_once(spark, data_root):
+    df = table_jobs.hourly_kpis(spark, f"{data_root}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("plays.parquet") == 1
