@@ -41,7 +41,9 @@ def valid_plays(
         digit_id(track_col).alias("track_id"),
         listen_ts(time_col).alias("listen_ts"),
     )
-    typed = plays.select(F.inline(F.array(parsed)))
+    # NULL never parses; stating it lets the Parquet scan drop those rows.
+    present = F.col(user_col).isNotNull() & F.col(track_col).isNotNull() & F.col(time_col).isNotNull()
+    typed = plays.where(present).select(F.inline(F.array(parsed)))
     return typed.where(
         F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col("listen_ts").isNotNull()
     ).withColumn("hour", F.hour("listen_ts"))
