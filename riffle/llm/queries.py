@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffle.llm import mixing, quality_rules, secrets, sharding, token_files
+from riffle.llm import mixing, quality_rules, secrets, sharding, shingle_join, token_files
 from riffle.llm.store import stored
 from riffle.llm.text import word_count
 from riffle.llm.token_counts import count_tokens
@@ -107,3 +107,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         every.alias("spans"),
         F.size("random").cast("long").alias("n_random"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest document it is linked to by near-equal shingle sets."""
+    return shingle_join.link_documents(load(spark, tables_dir, "documents"))
