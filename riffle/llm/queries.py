@@ -7,7 +7,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffle.llm import mixing, quality_rules, secrets, sharding, shingle_join, token_files
+from riffle.llm import (
+    decontamination,
+    mixing,
+    page_text,
+    quality_rules,
+    secrets,
+    sharding,
+    shingle_join,
+    token_files,
+)
 from riffle.llm.store import stored
 from riffle.llm.text import word_count
 from riffle.llm.token_counts import count_tokens
@@ -112,3 +121,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest document it is linked to by near-equal shingle sets."""
     return shingle_join.link_documents(load(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, verbatim or slightly edited."""
+    return decontamination.find_leaks(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(load(spark, tables_dir, "pages"))

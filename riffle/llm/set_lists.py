@@ -74,7 +74,7 @@ class RareFirst:
 
 def shared_lists(entries: DataFrame, key: str) -> DataFrame:
     """``entries`` of ``(key, set_id, n)`` whose key more than one set has, each once, with
-    the list's ``low`` and ``high`` set id.
+    a ``centre``: one set of the list, picked by hash and so another for each list.
 
     A list is one window partition, which Spark spills to disk when it is long.
     """
@@ -82,6 +82,8 @@ def shared_lists(entries: DataFrame, key: str) -> DataFrame:
     return (
         entries.withColumn("low", F.min("set_id").over(of_key))
         .withColumn("high", F.max("set_id").over(of_key))
+        .withColumn("centre", F.min_by("set_id", F.xxhash64(key, "set_id")).over(of_key))
         .where("low < high")
+        .drop("low", "high")
         .distinct()
     )

@@ -11,8 +11,8 @@ A size-aware join treats small and large shingle sets differently.
 The border lies where a set's subsets start to cost more than scanning its lists.
 
 Equal sets are one set from the start. Within a list, sets are first compared
-with two of its members only; what that links is one component, and later
-comparisons only join different components. A group of copies of any size so
+with one of its members only, another in each list; what that links is one
+component, and later comparisons only join different components. A group of copies of any size so
 costs a few comparisons for each copy, and no link between components is missed.
 """
 
@@ -25,7 +25,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffle.llm.components import components
@@ -37,6 +37,10 @@ _PART, _WHOLE = 4, 5
 #: Cost of one list entry, its scan and comparisons, in enumerated subsets.
 _LIST_COST = 10
 _FILTER_BITS = 26
+#: Members of each list that unlinked sets are compared with, round by round; None is all.
+_MORE_CENTRES = (4, 16, None)
+#: All are compared at once if that gives no more pairs than this for each list entry.
+_FEW_PAIRS = 8
 
 
 def _least_shared(n: int, m: int) -> int:
@@ -219,6 +223,41 @@ def _can_link(n: str, m: str) -> Column:
     return (_WHOLE * small >= _PART * large) & (large > LARGEST_SMALL)
 
 
+def _open_lists(listed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that hold several components: each entry with its component ``own``, the
+    list's ``length`` and the component of most sets in it, ``main``."""
+    sizes = groups.groupBy("component").agg(F.count("*").alias("sets"))
+    known = groups.join(sizes, "component").select(F.col("node").alias("set_id"), F.col("component").alias("own"), "sets")
+    in_group = listed.join(known, "set_id", "left").select(
+        "key", "set_id", "n", F.coalesce("own", "set_id").alias("own"), F.coalesce("sets", F.lit(1)).alias("sets")
+    )
+    lists = in_group.groupBy("key").agg(
+        F.min("own").alias("least"),
+        F.max("own").alias("most"),
+        F.count("*").alias("length"),
+        F.max(F.struct("sets", "own"))["own"].alias("main"),
+    )
+    mixed = lists.where("least < most").select("key", "length", "main")
+    return stored(in_group.join(mixed, "key"), "open-lists")
+
+
+def _across(lists: DataFrame, members: int | None) -> DataFrame:
+    """Pairs of sets of different components in one list: each set outside the list's main
+    component with ``members`` sets of the list picked by hash, or with all of them."""
+    others = lists
+    if members is not None:
+        order = Window.partitionBy("key").orderBy(F.xxhash64("set_id", "key", F.lit(members)))
+        others = lists.withColumn("place", F.row_number().over(order)).where(F.col("place") <= members)
+    others = others.select("key", F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("own").alias("other_own"))
+    return (
+        lists.where("own <> main")
+        .join(others, "key")
+        .where((F.col("own") != F.col("other_own")) & _can_link("n", "m"))
+        .select(*_pair("set_id", "other"))
+        .distinct()
+    )
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5) -> DataFrame:
     """``(<id_col>, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -241,44 +280,38 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     proven = (
         small.join(sizes, "key")
         .where((F.col("key").bitwiseAND(1) == 1) | (F.col("least") < F.col("most")))
-        .where("set_id > low")
-        .select(*_pair("low", "set_id"))
+        .where("set_id <> centre")
+        .select(*_pair("centre", "set_id"))
         .distinct()
     )
 
-    # Large sets: compare each with two members of its lists.
+    # Large sets: compare each with the centres of its lists.
     listed = stored(shared_lists(entries("listed"), "key"), "shingle-lists")
     known = described.select("set_id", "n").distinct()
-    ends = (
-        listed.select("set_id", "n", F.explode(F.array("low", "high")).alias("end"))
-        .where("set_id <> end")
+    near = (
+        listed.select("set_id", "n", "centre")
+        .where("set_id <> centre")
         .distinct()
-        .join(known.toDF("end", "m"), "end")
+        .join(known.toDF("centre", "m"), "centre")
         .where(_can_link("n", "m"))
     )
-    tried = stored(ends.select(*_pair("set_id", "end")).distinct(), "pairs")
+    tried = stored(near.select(*_pair("set_id", "centre")).distinct(), "pairs")
     links = stored(_compared(texts, width, tried).union(proven), "links")
     groups = components(links)
 
-    # Then compare members of different components, where lists still hold some.
-    in_group = (
-        listed.join(groups.toDF("set_id", "own"), "set_id", "left")
-        .withColumn("own", F.coalesce("own", "set_id"))
-        .select("key", "set_id", "n", "own")
-    )
-    mixed = in_group.groupBy("key").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x < y").select("key")
-    open_lists = stored(in_group.join(mixed, "key", "left_semi"), "open-lists")
-    left, right = open_lists, open_lists.toDF("key", "other", "m", "other_own")
-    more = (
-        left.join(right, "key")
-        .where((F.col("own") < F.col("other_own")) & _can_link("n", "m"))
-        .select(*_pair("set_id", "other"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = stored(more, "pairs")
-    if not more.isEmpty():
-        groups = components(links.union(_compared(texts, width, more)))
+    # Then compare members of different components, where lists still hold some:
+    # with a few more members of each list, and with all of them once few sets are left.
+    for members in _MORE_CENTRES:
+        mixed = _open_lists(listed, groups)
+        total = mixed.agg(F.sum(F.when(F.col("own") != F.col("main"), F.col("length"))), F.count("*")).first()
+        last = members is None or (total[0] or 0) <= _FEW_PAIRS * total[1]
+        more = stored(_across(mixed, None if last else members).join(tried, ["a", "b"], "left_anti"), "pairs")
+        if not more.isEmpty():
+            links = stored(links.union(_compared(texts, width, more)), "links")
+            groups = components(links)
+            tried = tried.union(more)
+        if last:
+            break
 
     labelled = described.select("doc_id", "set_id", "n").join(groups.toDF("set_id", "own"), "set_id", "left")
     labelled = labelled.withColumn("own", F.coalesce("own", "set_id"))
