@@ -38,7 +38,7 @@ _PART, _WHOLE = 4, 5
 _LIST_COST = 10
 _FILTER_BITS = 26
 #: Members of each list that unlinked sets are compared with, round by round; None is all.
-_MORE_CENTRES = (4, 16, None)
+_MORE_CENTRES = (4, None)
 #: All are compared at once if that gives no more pairs than this for each list entry.
 _FEW_PAIRS = 8
 
@@ -102,6 +102,16 @@ def set_id(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes()))))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1,024 buckets whether it holds an odd number of shingles, as 16 integers.
+
+    The sketches of two sets differ in at most as many bits as the sets have
+    shingles that are not shared, which rules out most pairs without their sets.
+    """
+    counts = np.bincount((shingles & np.uint64(1023)).astype(np.int64), minlength=1024)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _subset_keys(shingles: np.ndarray) -> list[int]:
     """Keys of the subsets a small set must list for each partner size.
 
@@ -147,7 +157,7 @@ def _described(texts: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, order, seen = Shingler(width), RareFirst(shared.value), set()
         for batch in batches:
-            ids, sizes, subsets, listed = [], [], [], []
+            ids, sizes, sketches, subsets, listed = [], [], [], [], []
             for text in batch.column(1):
                 found = shingler(text.as_py())
                 own, n = set_id(found), len(found)
@@ -157,20 +167,23 @@ def _described(texts: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
                 seen.add(own)
                 subsets.append(_subset_keys(found) if new and n <= LARGEST_SMALL else [])
                 reaches_large = new and _WHOLE * n // _PART > LARGEST_SMALL
+                sketches.append(parity_sketch(found) if reaches_large else None)
                 listed.append(order.first(found, _listed(n)).view(np.int64) if reaches_large else [])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(ids, pa.int64()),
                     pa.array(sizes, pa.int64()),
+                    pa.array(sketches, pa.list_(pa.int64())),
                     pa.array(subsets, pa.list_(pa.int64())),
                     pa.array(listed, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "set_id", "n", "subsets", "listed"],
+                ["doc_id", "set_id", "n", "sketch", "subsets", "listed"],
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(described, f"doc_id {id_type}, set_id long, n long, subsets array<long>, listed array<long>")
+    columns = "set_id long, n long, sketch array<long>, subsets array<long>, listed array<long>"
+    return texts.mapInArrow(described, f"doc_id {id_type}, {columns}")
 
 
 def _compared(texts: DataFrame, width: int, pairs: DataFrame) -> DataFrame:
@@ -223,9 +236,9 @@ def _can_link(n: str, m: str) -> Column:
     return (_WHOLE * small >= _PART * large) & (large > LARGEST_SMALL)
 
 
-def _open_lists(listed: DataFrame, groups: DataFrame) -> DataFrame:
-    """The lists that hold several components: each entry with its component ``own``, the
-    list's ``length`` and the component of most sets in it, ``main``."""
+def _open_lists(listed: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The lists that hold several components: each entry with its sketch and component
+    ``own``, the list's ``length`` and the component of most sets in it, ``main``."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("sets"))
     known = groups.join(sizes, "component").select(F.col("node").alias("set_id"), F.col("component").alias("own"), "sets")
     in_group = listed.join(known, "set_id", "left").select(
@@ -238,7 +251,7 @@ def _open_lists(listed: DataFrame, groups: DataFrame) -> DataFrame:
         F.max(F.struct("sets", "own"))["own"].alias("main"),
     )
     mixed = lists.where("least < most").select("key", "length", "main")
-    return stored(in_group.join(mixed, "key"), "open-lists")
+    return stored(in_group.join(mixed, "key").join(sketches, "set_id"), "open-lists")
 
 
 def _across(lists: DataFrame, members: int | None) -> DataFrame:
@@ -248,11 +261,19 @@ def _across(lists: DataFrame, members: int | None) -> DataFrame:
     if members is not None:
         order = Window.partitionBy("key").orderBy(F.xxhash64("set_id", "key", F.lit(members)))
         others = lists.withColumn("place", F.row_number().over(order)).where(F.col("place") <= members)
-    others = others.select("key", F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("own").alias("other_own"))
+    others = others.select(
+        "key",
+        F.col("set_id").alias("other"),
+        F.col("n").alias("m"),
+        F.col("own").alias("other_own"),
+        F.col("sketch").alias("other_sketch"),
+    )
+    unlike = sum(F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i))) for i in range(16))
+    near_enough = (_WHOLE + _PART) * unlike <= (_WHOLE - _PART) * (F.col("n") + F.col("m"))
     return (
         lists.where("own <> main")
         .join(others, "key")
-        .where((F.col("own") != F.col("other_own")) & _can_link("n", "m"))
+        .where((F.col("own") != F.col("other_own")) & _can_link("n", "m") & near_enough)
         .select(*_pair("set_id", "other"))
         .distinct()
     )
@@ -301,8 +322,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Then compare members of different components, where lists still hold some:
     # with a few more members of each list, and with all of them once few sets are left.
+    sketches = described.where("sketch is not null").select("set_id", "sketch").dropDuplicates(["set_id"])
     for members in _MORE_CENTRES:
-        mixed = _open_lists(listed, groups)
+        mixed = _open_lists(listed, groups, sketches)
         total = mixed.agg(F.sum(F.when(F.col("own") != F.col("main"), F.col("length"))), F.count("*")).first()
         last = members is None or (total[0] or 0) <= _FEW_PAIRS * total[1]
         more = stored(_across(mixed, None if last else members).join(tried, ["a", "b"], "left_anti"), "pairs")
