@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffle.llm.ranking import stretch_of, stretches, uniform
+from riffle.llm.store import stored
+from riffle.llm.text import WORD, word_count
 
 
 def source_targets(
@@ -120,3 +122,18 @@ def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
 def draw(seed: int, id_col: str = "doc_id", text_col: str = "text") -> Column:
     """The row's random number: it depends on the seed, the id and the text alone."""
     return uniform(seed, F.col(id_col), F.col(text_col))
+
+
+def mix(docs: DataFrame, seed: int = 11, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` as a mixture: each row as often as it is taken, its columns unchanged.
+
+    Rows without words are not taken. The order of draws depends on the seed, ids
+    and texts alone, so reruns agree; rows equal in both are taken alike. A null
+    source counts as one source.
+    """
+    keyed = [F.col(source_col).alias("source"), draw(seed, id_col, text_col).alias("u")]
+    rows = stored(docs.select(*keyed, word_count(F.col(text_col)).alias("size")), "mixture")
+    plan = copies_per_source(rows, source_targets(rows), rows.count())
+    with_words = F.coalesce(F.col(text_col), F.lit("")).rlike(WORD)
+    drawn = with_copies(docs.where(with_words).select(F.struct("*").alias("row"), *keyed), plan)
+    return drawn.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
