@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riffle.llm import (
     decontamination,
+    line_dedup,
     mixing,
     page_text,
     quality_rules,
@@ -131,3 +132,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(load(spark, tables_dir, "pages"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its lines that nearly repeat an earlier line of the collection."""
+    lines = line_dedup.repeated_lines(load(spark, tables_dir, "documents"))
+    return lines.groupBy("doc_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if("repeated").alias("n_repeated"),
+        F.sort_array(F.collect_list(F.when(F.col("repeated"), F.col("line_no")))).alias("repeated_lines"),
+    )

@@ -59,6 +59,13 @@ class RareFirst:
         self._place = np.argsort(frequent, kind="stable")
         self._sorted = frequent[self._place]
 
+    def places(self, elements: np.ndarray) -> np.ndarray:
+        """0 for elements not listed as frequent, else their place among those."""
+        if not len(self._sorted):
+            return np.zeros(len(elements), np.int64)
+        at = np.minimum(np.searchsorted(self._sorted, elements), len(self._sorted) - 1)
+        return np.where(self._sorted[at] == elements, self._place[at] + 1, 0)
+
     def first(self, elements: np.ndarray, n: int) -> np.ndarray:
         """The first ``n`` of ``elements``, which are distinct and sorted."""
         if not len(self._sorted):

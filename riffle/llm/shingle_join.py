@@ -18,7 +18,7 @@ costs a few comparisons for each copy, and no link between components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -66,29 +66,35 @@ def _n_subsets(n: int) -> int:
 LARGEST_SMALL = max(n for n in range(1, 40) if _n_subsets(n) <= _LIST_COST * _listed(n))
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, remembered up to a bound."""
+
+    _MOST = 1_000_000
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > self._MOST:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
 class Shingler:
     """Sets of hashed shingles of ``width`` words, over lower-cased ASCII words."""
 
-    _KNOWN_WORDS = 1_000_000
-
     def __init__(self, width: int) -> None:
-        class Hashes(dict):
-            def __missing__(self, word: bytes) -> int:
-                self[word] = value = xxhash.xxh3_64_intdigest(word)
-                return value
-
         self.width = width
-        self._hashes = Hashes()
+        self._hashes = WordHashes()
         self._factors = np.random.default_rng(width).integers(0, 1 << 63, width, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def __call__(self, text: bytes) -> np.ndarray:
         """The sorted distinct shingles; a text with fewer words is one shingle, without words none."""
         words = text.lower().split()
-        if len(self._hashes) > self._KNOWN_WORDS:
-            self._hashes.clear()
         if len(words) < self.width:
             return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))] if words else [], np.uint64)
-        h = np.fromiter(map(self._hashes.__getitem__, words), np.uint64, len(words))
+        h = self._hashes.of(words)
         n = len(words) - self.width + 1
         mixed = np.zeros(n, np.uint64)
         for k, factor in enumerate(self._factors):
@@ -186,9 +192,11 @@ def _described(texts: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
     return texts.mapInArrow(described, f"doc_id {id_type}, {columns}")
 
 
-def _compared(texts: DataFrame, width: int, pairs: DataFrame) -> DataFrame:
+def linked_pairs(texts: DataFrame, sets_of: Callable[[], Callable[[bytes], list[np.ndarray]]], pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of set ids whose sets link.
 
+    ``sets_of()`` makes, once per task, the function from a text to its sets.
+
     The sets are made again from the texts, for the documents that a fixed-size
     bit filter of the wanted ids lets through; the joins below are exact.
     """
@@ -204,17 +212,17 @@ def _compared(texts: DataFrame, width: int, pairs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(bits)
 
     def wanted_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, seen, bits = Shingler(width), set(), shared.value
+        make, seen, bits = sets_of(), set(), shared.value
         for batch in batches:
             ids, sets = [], []
             for text in batch.column(0):
-                found = shingler(text.as_py())
-                own = set_id(found)
-                at = own & ((1 << _FILTER_BITS) - 1)
-                if own not in seen and int(bits[at >> 5]) >> (at & 31) & 1:
-                    seen.add(own)
-                    ids.append(own)
-                    sets.append(found.view(np.int64))
+                for found in make(text.as_py()):
+                    own = set_id(found)
+                    at = own & ((1 << _FILTER_BITS) - 1)
+                    if int(bits[at >> 5]) >> (at & 31) & 1 and own not in seen:
+                        seen.add(own)
+                        ids.append(own)
+                        sets.append(found.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"]
             )
@@ -290,6 +298,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without an id take part, and get their component's smallest known id.
     """
     texts = _texts(docs, id_col, text_col)
+
+    def sets_of() -> Callable[[bytes], list[np.ndarray]]:
+        shingler = Shingler(width)
+        return lambda text: [shingler(text)]
+
     described = stored(_described(texts, width, _frequent_shingles(texts, width)), "shingle-sets")
 
     def entries(column: str) -> DataFrame:
@@ -317,7 +330,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(_can_link("n", "m"))
     )
     tried = stored(near.select(*_pair("set_id", "centre")).distinct(), "pairs")
-    links = stored(_compared(texts, width, tried).union(proven), "links")
+    links = stored(linked_pairs(texts, sets_of, tried).union(proven), "links")
     groups = components(links)
 
     # Then compare members of different components, where lists still hold some:
@@ -329,7 +342,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         last = members is None or (total[0] or 0) <= _FEW_PAIRS * total[1]
         more = stored(_across(mixed, None if last else members).join(tried, ["a", "b"], "left_anti"), "pairs")
         if not more.isEmpty():
-            links = stored(links.union(_compared(texts, width, more)), "links")
+            links = stored(links.union(linked_pairs(texts, sets_of, more)), "links")
             groups = components(links)
             tried = tried.union(more)
         if last:
