@@ -30,12 +30,14 @@ from pyspark.sql import functions as F
 from riffle.functions.names import normalise_name_col
 from riffle.session import qualified_uri
 
-# One CSV record: runs of unquoted text (no quote, no line break) and quoted
-# sections (anything but a lone quote). Possessive quantifiers keep matching
-# linear. Blank lines match nothing and are skipped.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+# One CSV field. Only a quote at its start opens a quoted section, which may hold
+# commas and line breaks; any other quote, as in 6" phone, is plain text, and so
+# is one that is never closed. Possessive quantifiers keep matching linear.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+# One CSV record. Blank lines match nothing and are skipped.
+RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 # One field of a record: starts at the record start or after a comma.
-FIELD_PATTERN = r'(?<=^|,)(?:[^",]++|"(?:[^"]++|"")*+")*+'
+FIELD_PATTERN = rf"(?<=^|,){_FIELD}"
 BYTE_ORDER_MARK = "\ufeff"
 
 PLAY_LOG_COLUMNS = ("user_id", "track_id", "listen_time", "device")

@@ -114,3 +114,10 @@ def test_stream_ingest_takes_each_file_once_across_restarts(spark, scratch):
     ingest.ingest_available(spark, source, f"{state}/log", f"{state}/ck")
     log = ingest.read_play_log(spark, f"{state}/log")
     assert _sorted(log.collect()) == brute_force_log()
+
+
+def test_quote_inside_a_field_is_text(spark):
+    content = 'user_id,track_id,listen_time,device\n1,2,2025-03-01 10:00:00,6" phone\n3,4,2025-03-01 11:00:00,"a, ""b""\nc"\n'
+    objects = spark.createDataFrame([("a.csv", content)], "path string, content string")
+    rows = play_objects.parse_play_objects(objects).orderBy("line_no").collect()
+    assert [(r.line_no, r.user_id, r.device) for r in rows] == [(1, "1", '6" phone'), (2, "3", 'a, "b"\nc')]
