@@ -158,8 +158,12 @@ def _hourly(valid: DataFrame, clean: DataFrame, keys: Sequence[str]) -> DataFram
     sets = valid.groupingSets([[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
     )
-    joined = sets.join(_artist_rows(clean), "track_id", "left")
     track_row = F.col("gid") == 1
+    # User rows have no track and match nothing, but would all be dealt to one
+    # task by their NULL; a second key, 0 on every track row, spreads them.
+    spread = sets.withColumn("spread", F.when(track_row, F.lit(0)).otherwise(F.col("user_id")))
+    artist_rows = _artist_rows(clean).withColumn("spread", F.col("k") * 0)
+    joined = spread.join(artist_rows, ["track_id", "spread"], "left")
     n, k = F.col("n"), F.col("k")
     per_artist = joined.groupBy(*keys, "artists").agg(
         F.sum(F.when(track_row & F.col("artists").isNotNull(), n * k)).alias("c"),
