@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.functions.text import is_missing
-from riffle.operators import approx, catalogue, cleaning, conform, files, kpis, plays, quality
+from riffle.operators import approx, catalogue, cleaning, conform, files, kpis, listeners, plays, quality
 from riffle.plans import daily
 from riffle.session import fresh_dir
 from riffle.sources import play_objects, staging, tables
@@ -68,7 +68,8 @@ def parsed_listen_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _valid(spark, tables_dir)
+    """The typed log of valid plays, written once and read back."""
+    return staging.write_parquet(_valid(spark, tables_dir), fresh_dir(spark, "valid-plays"))
 
 
 def play_row_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +192,9 @@ def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required columns of the three tables and of every play file's header."""
     raw = _raw_tables(spark, tables_dir)
     of_tables = quality.required_columns_of_tables(spark, raw)
-    of_files = quality.required_columns_of_files(files.file_headers(tables.play_files(spark, tables_dir)))
+    objects = tables.play_files(spark, tables_dir)
+    paths = files.object_selection(objects).where("included").select("path")
+    of_files = quality.required_columns_of_files(paths, files.file_headers(objects))
     return of_tables.unionByName(of_files)
 
 
@@ -215,6 +218,26 @@ def quality_gate(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     )
 
 
+# Listening over time --------------------------------------------------------
+
+
+def genre_kpis_by_genre_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre KPIs with spellings that differ only in case or outer white space as one genre."""
+    key = F.lower(F.btrim("track_genre", F.lit(" \t\r\n\x0b\x0c")))
+    merged = _clean(spark, tables_dir).withColumn("track_genre", key)
+    return kpis.genre_kpis(_valid(spark, tables_dir), merged).withColumnRenamed("track_genre", "genre_key")
+
+
+def active_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listeners per day and trailing week, and those who listened for the first time."""
+    return listeners.active_listeners(_valid(spark, tables_dir))
+
+
+def weekly_track_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most played catalogue tracks of each week with their rank the week before."""
+    return listeners.weekly_track_chart(_valid(spark, tables_dir), _clean(spark, tables_dir))
+
+
 # Play files as a table of objects -------------------------------------------
 
 
