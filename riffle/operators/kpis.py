@@ -160,9 +160,9 @@ def _hourly(valid: DataFrame, clean: DataFrame, keys: Sequence[str]) -> DataFram
     )
     track_row = F.col("gid") == 1
     # User rows have no track and match nothing, but would all be dealt to one
-    # task by their NULL; a second key, 0 on every track row, spreads them.
-    spread = sets.withColumn("spread", F.when(track_row, F.lit(0)).otherwise(F.col("user_id")))
-    artist_rows = _artist_rows(clean).withColumn("spread", F.col("k") * 0)
+    # task by their NULL; a second key, the row's track or else its user, spreads them.
+    spread = sets.withColumn("spread", F.coalesce("track_id", "user_id"))
+    artist_rows = _artist_rows(clean).withColumn("spread", F.col("track_id"))
     joined = spread.join(artist_rows, ["track_id", "spread"], "left")
     n, k = F.col("n"), F.col("k")
     per_artist = joined.groupBy(*keys, "artists").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,14 @@ def test_hourly_kpis_read_the_play_log_once(spark, data_root):
     df.write.format("noop").mode("overwrite").save()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("plays.parquet") == 1
+
+
+def test_user_rows_of_hourly_kpis_are_dealt_by_user(spark, data_root):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = table_jobs.hourly_kpis(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert re.search(r"hashpartitioning\(track_id#\w+, spread#", plan), plan
