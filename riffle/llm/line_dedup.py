@@ -66,11 +66,15 @@ def _frequent_words(texts: DataFrame) -> np.ndarray:
 
 
 def _described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """One row per line with a word: its set's id, size and sketch, and its listed words."""
+    """One row per line with a word: its set's id and size, and once per task the set's
+    sketch and listed words.
+
+    A list is named by 32 bits of its word's hash; words that share them only make it longer.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines, order = _Lines(), RareFirst(shared.value)
+        lines, order, seen = _Lines(), RareFirst(shared.value), set()
         for batch in batches:
             doc, number, ids, size, sketch, listed, ends = [], [], [], [], [], [], [0]
             for i, text in enumerate(batch.column(1)):
@@ -81,16 +85,22 @@ def _described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 line = np.repeat(np.arange(len(n)), n)
                 by_rarity = h[np.lexsort((h, order.places(h), line))]
                 place = np.arange(len(h)) - starts[line]
-                n_listed = n - (4 * n + 4) // 5 + 1
                 doc += [i] * len(n)
                 number += numbers
                 raw, bounds = h.tobytes(), np.append(starts, len(h)).tolist()
-                ids += [xxhash.xxh3_64_intdigest(raw[8 * a : 8 * b]) for a, b in zip(bounds, bounds[1:])]
+                own = [xxhash.xxh3_64_intdigest(raw[8 * a : 8 * b]) for a, b in zip(bounds, bounds[1:])]
+                new = np.zeros(len(own), bool)
+                for k, one in enumerate(own):
+                    if one not in seen:
+                        seen.add(one)
+                        new[k] = True
+                ids += own
+                n_listed = np.where(new, n - (4 * n + 4) // 5 + 1, 0)
                 size.append(n)
                 sketch.append(np.bitwise_xor.reduceat(np.uint64(1) << (h & np.uint64(63)), starts))
                 listed.append(by_rarity[place < n_listed[line]])
                 ends.append(n_listed)
-            flat = np.concatenate(listed).view(np.int64) if listed else np.empty(0, np.int64)
+            flat = np.concatenate(listed).astype(np.uint32).view(np.int32) if listed else np.empty(0, np.int32)
             offsets = np.cumsum(np.concatenate([np.atleast_1d(e) for e in ends])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -105,19 +115,34 @@ def _described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    columns = "line_no int, set_id long, n int, sketch long, listed array<long>"
+    columns = "line_no int, set_id long, n int, sketch long, listed array<int>"
     return texts.mapInArrow(described, f"doc_id {id_type}, {columns}")
 
 
-def _may_match(x: Column, y: Column) -> Column:
+def _may_match(x: str, y: str) -> Column:
     """Length, position and sketch filters for two list entries; none rejects a match."""
-    both = x["n"] + y["n"]
-    in_common = F.least(x["n"] - x["place"], y["n"] - y["place"])
+
+    def of(entry: str) -> tuple[Column, Column, Column]:
+        return F.col(f"{entry}.n"), F.col(f"{entry}.place"), F.col(f"{entry}.sketch")
+
+    (n, n_place, n_sketch), (m, m_place, m_sketch) = of(x), of(y)
     return (
-        (5 * F.least(x["n"], y["n"]) >= 4 * F.greatest(x["n"], y["n"]))
-        & (9 * in_common >= 4 * both)
-        & (9 * F.bit_count(x["sketch"].bitwiseXOR(y["sketch"])) <= both)
+        (5 * F.least(n, m) >= 4 * F.greatest(n, m))
+        & (9 * F.least(n - n_place, m - m_place) >= 4 * (n + m))
+        & (9 * F.bit_count(n_sketch.bitwiseXOR(m_sketch)) <= n + m)
+    )
+
+
+def _in_order(lines: DataFrame, at: Column) -> DataFrame:
+    """The distinct sets of ``lines``, numbered by their first line's place in the collection."""
+    distinct = lines.groupBy("set_id").agg(
+        F.min(at).alias("at"),
+        F.first("n").alias("n"),
+        F.max(F.when(F.size("listed") > 0, F.col("sketch"))).alias("sketch"),
+        F.max("listed").alias("listed"),
     )
+    ordered = distinct.repartitionByRange("at", "set_id").sortWithinPartitions("at", "set_id")
+    return ordered.withColumn("number", F.monotonically_increasing_id())
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,44 +157,34 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     lines = stored(_described(texts, _frequent_words(texts)), "lines")
     at = F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id", "line_no")
-    distinct = stored(
-        lines.groupBy("set_id").agg(
-            F.min(at).alias("at"),
-            F.first("n").alias("n"),
-            F.first("sketch").alias("sketch"),
-            F.first("listed").alias("listed"),
-            F.count("*").alias("copies"),
-        ),
-        "distinct-lines",
-    )
-    entry = F.struct("at", "set_id", "n", "place", "sketch")
-    entries = distinct.select("at", "set_id", "n", "sketch", F.posexplode("listed").alias("place", "word"))
-    of_word = Window.partitionBy("word")
-    lists = stored(
-        entries.select("word", entry.alias("x"))
-        .withColumn("first", F.min("x").over(of_word))
-        .withColumn("last", F.max("x").over(of_word))
-        .where("first < last")
-        .drop("last"),
-        "line-lists",
-    )
+    distinct = stored(_in_order(lines, at), "distinct-lines")
+
+    def entries(sets: DataFrame) -> DataFrame:
+        return sets.select("number", "n", "sketch", F.posexplode("listed").alias("place", "word"))
 
     def later_of(pairs: DataFrame) -> DataFrame:
-        """Sets ``b`` of the candidate pairs (``a`` earlier than ``b``) that do match."""
-        return stored(linked_pairs(texts, _sets_of, stored(pairs.distinct(), "line-pairs")).select("b").distinct(), "later")
+        """Numbers ``b`` of the candidate pairs (``a`` earlier than ``b``) that do match."""
+        numbers = distinct.select("number", "set_id")
+        pairs = pairs.distinct().join(numbers.toDF("a", "id_a"), "a").join(numbers.toDF("b", "id_b"), "b")
+        matching = linked_pairs(texts, _sets_of, stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "line-pairs"))
+        return stored(matching.select(F.col("b").alias("set_id")).distinct(), "later")
+
+    # Compare each line with the first line of its lists, which settles copies of any number.
+    first = F.min(F.struct("number", "n", "place", "sketch")).over(Window.partitionBy("word"))
+    to_first = entries(distinct).select("word", F.struct("number", "n", "place", "sketch").alias("x"), first.alias("y"))
+    pair = [F.col("y.number").alias("a"), F.col("x.number").alias("b")]
+    gone = later_of(to_first.where((F.col("y.number") < F.col("x.number")) & _may_match("x", "y")).select(*pair))
 
-    pair = [F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b")]
-    to_first = lists.withColumnRenamed("first", "y").where((F.col("y") < F.col("x")) & _may_match(F.col("x"), F.col("y")))
-    gone = later_of(to_first.select(*pair))
     # What does not match a list's first line may still match one in between.
-    rest = lists.select("word", "x", F.col("x.set_id").alias("b")).join(gone, "b", "left_anti").select("word", "x")
-    between = rest.join(lists.select("word", F.col("x").alias("y")), "word").where(
-        (F.col("y") < F.col("x")) & _may_match(F.col("x"), F.col("y"))
+    rest = entries(distinct.join(gone, "set_id", "left_anti"))
+    between = rest.alias("x").join(
+        entries(distinct).alias("y"),
+        (F.col("x.word") == F.col("y.word")) & (F.col("y.number") < F.col("x.number")) & _may_match("x", "y"),
     )
     gone = gone.union(later_of(between.select(*pair)))
 
-    verdict = distinct.select("set_id", F.col("at").alias("first_at"), "copies").join(
-        gone.select(F.col("b").alias("set_id"), F.lit(True).alias("matches")), "set_id", "left"
+    verdict = distinct.select("set_id", F.col("at").alias("first_at")).join(
+        gone.withColumn("matches", F.lit(True)), "set_id", "left"
     )
     return lines.join(verdict, "set_id").select(
         F.col("doc_id").alias(id_col),
