@@ -145,19 +145,26 @@ def _artist_rows(clean: DataFrame) -> DataFrame:
     return rows.withColumn("first", first)
 
 
-def _hourly(valid: DataFrame, clean: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hourly KPIs per ``keys`` from one scan of the plays.
-
-    One grouping-sets aggregate gives, in a single shuffle, both (bucket,
-    track) play counts (``gid`` 1) and the distinct (bucket, user) pairs
-    (``gid`` 2). That result meets the per-artist catalogue counts once, and
-    two further aggregates (by bucket and artist, then by bucket) give the
-    joined-row count, distinct tracks, distinct listeners and the top artist.
+def bucket_counts(valid: DataFrame, keys: Sequence[str] = ("hour",)) -> DataFrame:
+    """What the hourly KPIs need of the plays, from one scan and one shuffle.
+
+    Plays ``n`` per bucket and track (``gid`` 1, no ``user_id``) and per bucket
+    and user (``gid`` 2, no ``track_id``).
     """
     keys = list(keys)
-    sets = valid.groupingSets([[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id").agg(
+    return valid.groupingSets([[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
     )
+
+
+def hourly_kpis_of_counts(sets: DataFrame, clean: DataFrame, keys: Sequence[str] = ("hour",)) -> DataFrame:
+    """Hourly KPIs per ``keys`` from :func:`bucket_counts`.
+
+    The counts meet the per-artist catalogue counts once, and two further
+    aggregates (by bucket and artist, then by bucket) give the joined-row
+    count, distinct tracks, distinct listeners and the top artist.
+    """
+    keys = list(keys)
     track_row = F.col("gid") == 1
     # User rows have no track and match nothing, but would all be dealt to one
     # task by their NULL; a second key, the row's track or else its user, spreads them.
@@ -192,7 +199,7 @@ def _hourly(valid: DataFrame, clean: DataFrame, keys: Sequence[str]) -> DataFram
 def hourly_kpis(valid: DataFrame, clean: DataFrame) -> DataFrame:
     """Hour-of-day KPIs (dates pooled): distinct listeners, most played
     artist (ties to the lowest text), distinct tracks over joined rows."""
-    return _hourly(valid, clean, ["hour"])
+    return hourly_kpis_of_counts(bucket_counts(valid), clean)
 
 
 def with_listen_date(valid: DataFrame) -> DataFrame:
@@ -202,7 +209,8 @@ def with_listen_date(valid: DataFrame) -> DataFrame:
 
 def hourly_kpis_by_date(valid: DataFrame, clean: DataFrame) -> DataFrame:
     """Hourly KPIs per calendar date and hour; late plays on their own date."""
-    return _hourly(with_listen_date(valid), clean, ["listen_date", "hour"])
+    keys = ["listen_date", "hour"]
+    return hourly_kpis_of_counts(bucket_counts(with_listen_date(valid), keys), clean, keys)
 
 
 def genre_kpis_by_date(valid: DataFrame, clean: DataFrame) -> DataFrame:

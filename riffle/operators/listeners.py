@@ -1,4 +1,4 @@
-"""Listening over calendar time: active listeners and the weekly chart."""
+"""Listening over time: active listeners, the weekly chart, sessions and sign-up cohorts."""
 
 from __future__ import annotations
 
@@ -54,3 +54,61 @@ def weekly_track_chart(valid: DataFrame, clean: DataFrame, places: int = 50) ->
     return chart.join(before, ["week_start", "track_id"], "left").select(
         "week_start", "rank", "track_id", "shown.title", "shown.artists", "plays", "unique_listeners", "previous_rank"
     )
+
+
+def listening_sessions(valid: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per listener and session: its start, end, plays and distinct tracks.
+
+    A play at most ``gap_minutes`` after the one before belongs to its session.
+    Plays are cut into stretches within each day first, so that a heavy
+    listener's plays are ordered by many tasks; the stretches, far fewer, are
+    then joined across midnight.
+    """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    by_day = Window.partitionBy("user_id", "listen_date").orderBy("listen_ts")
+    played = with_listen_date(valid).groupBy("user_id", "listen_date", "listen_ts", "track_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    before = F.lag("listen_ts").over(by_day)
+    opens = F.when(before.isNull() | (F.col("listen_ts") > before + gap), F.col("listen_ts"))
+    stretches = (
+        played.withColumn("opens", opens)
+        .withColumn("stretch", F.max("opens").over(by_day))
+        .groupBy("user_id", "listen_date", "stretch", "track_id")
+        .agg(F.sum("n").alias("n"), F.max("listen_ts").alias("last"))
+        .groupBy("user_id", "listen_date", "stretch")
+        .agg(F.max("last").alias("last"), F.collect_list(F.struct("track_id", "n")).alias("tracks"))
+    )
+    of_user = Window.partitionBy("user_id").orderBy("stretch")
+    ended = F.lag("last").over(of_user)
+    starts = F.when(ended.isNull() | (F.col("stretch") > ended + gap), F.col("stretch"))
+    return (
+        stretches.withColumn("starts", starts)
+        .withColumn("session_start", F.max("starts").over(of_user))
+        .select("user_id", "session_start", "last", F.inline("tracks"))
+        .groupBy("user_id", "session_start", "track_id")
+        .agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("last").alias("session_end"),
+            F.sum("n").alias("plays"),
+            F.count(F.lit(1)).alias("distinct_tracks"),
+        )
+    )
+
+
+def signup_cohort_listening(valid: DataFrame, complete_users: DataFrame) -> DataFrame:
+    """Per sign-up month and week (from Monday): how many of the month's accounts listened."""
+    month = F.trunc(F.to_date("created_at"), "month").alias("signup_month")
+    accounts = complete_users.select("user_id", month).distinct()
+    sizes = accounts.groupBy("signup_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    weeks = valid.select("user_id", F.trunc(F.to_date("listen_ts"), "week").alias("week_start")).distinct()
+    active = (
+        weeks.join(accounts, "user_id")
+        .groupBy("signup_month", "week_start")
+        .agg(F.count(F.lit(1)).alias("active_listeners"))
+    )
+    share = F.col("active_listeners") / F.col("cohort_size")
+    return active.join(sizes, "signup_month").select(
+        "signup_month", "week_start", "cohort_size", "active_listeners", share.alias("active_share")
+    )

@@ -8,6 +8,8 @@ zone and are never shifted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ def valid_plays(
     user_col: str = "user_id",
     track_col: str = "track_id",
     time_col: str = "listen_time",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The typed play log both KPI jobs read.
+    """The typed play log both KPI jobs read, with the ``keep`` columns of the raw log.
 
     One row per valid play, repeats kept: ``user_id`` and ``track_id`` as
     bigint, ``listen_ts`` as timestamp_ntz and ``hour`` (0-23).
@@ -43,7 +46,7 @@ def valid_plays(
     )
     # NULL never parses; stating it lets the Parquet scan drop those rows.
     present = F.col(user_col).isNotNull() & F.col(track_col).isNotNull() & F.col(time_col).isNotNull()
-    typed = plays.where(present).select(F.inline(F.array(parsed)))
+    typed = plays.where(present).select(*keep, F.inline(F.array(parsed)))
     return typed.where(
         F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col("listen_ts").isNotNull()
     ).withColumn("hour", F.hour("listen_ts"))

@@ -10,11 +10,16 @@ run again.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riffle.operators import catalogue, kpis, plays
 from riffle.sources import staging
-from riffle.streaming.ingest import ingest_available, read_play_log
+from riffle.streaming.ingest import ingest_available, play_file_stream, read_play_log
+
+_HOURLY_COUNTS = "hour int, track_id bigint, user_id bigint, n bigint, gid bigint"
 
 
 def _path(root: str, *parts: str) -> str:
@@ -39,3 +44,41 @@ def refresh(
         ),
         "hourly": staging.write_parquet(kpis.hourly_kpis(valid, clean).orderBy("hour"), _path(state_root, "hourly_kpis")),
     }
+
+
+def refresh_hourly(
+    spark: SparkSession, objects_root: str, state_root: str, tracks: DataFrame, refresh_date: datetime.date
+) -> DataFrame:
+    """Refresh the hourly KPIs at the cost of the new play files; the KPIs of all refreshes.
+
+    New files are parsed once and reduced to plays per hour and track and per
+    hour and listener. These counts are kept, one folder for each micro-batch, and
+    the KPIs come from the kept counts alone. A batch that is run again after a
+    stop replaces its own folder, and a repeated refresh its own date.
+    """
+    counts_path = _path(state_root, "hourly_counts")
+
+    def keep_counts(batch: DataFrame, batch_id: int) -> None:
+        kpis.bucket_counts(plays.valid_plays(batch)).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+
+    # An empty part, so that the counts can be read before the first play file.
+    spark.createDataFrame([], _HOURLY_COUNTS).write.mode("overwrite").parquet(f"{counts_path}/batch=-1")
+    query = (
+        play_file_stream(spark, objects_root)
+        .writeStream.foreachBatch(keep_counts)
+        .option("checkpointLocation", _path(state_root, "_checkpoints", "hourly"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    kept = spark.read.schema(_HOURLY_COUNTS).parquet(counts_path)
+    counts = kept.groupBy("hour", "track_id", "user_id", "gid").agg(F.sum("n").alias("n"))
+    current = kpis.hourly_kpis_of_counts(counts, catalogue.clean_tracks(tracks))
+    history = _path(state_root, "hourly_kpis_by_refresh")
+    staging.write_by_date(current.withColumn("refresh_date", F.lit(refresh_date)), history, "refresh_date")
+    columns = ["refresh_date", *current.columns]
+    return spark.read.schema(f"{_ddl(current)}, refresh_date date").parquet(history).select(*columns)
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)

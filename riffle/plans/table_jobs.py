@@ -305,5 +305,13 @@ def play_log_by_date(spark: SparkSession, tables_dir: str, folder: str | None =
     )
 
 
+def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.listening_sessions(_valid(spark, tables_dir))
+
+
+def signup_cohort_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.signup_cohort_listening(_valid(spark, tables_dir), complete_users(spark, tables_dir))
+
+
 def genre_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.genre_label_variants(_valid(spark, tables_dir), _clean(spark, tables_dir))

@@ -115,11 +115,43 @@ def spread_objects(objects: DataFrame, min_tasks: int | None = None) -> DataFram
     return objects.repartition(target)
 
 
+class HiddenObjectsError(RuntimeError):
+    """Raised when play files lie under names that Spark's file readers skip."""
+
+
+def refuse_hidden_objects(spark: SparkSession, root: str) -> None:
+    """Raise :class:`HiddenObjectsError` when a '.csv' object under ``root`` would be skipped.
+
+    File readers leave out files and folders whose names start with '_' or '.'.
+    Plays in such objects would be lost without a sign, so a run stops and names
+    some of them; they have to be renamed. A root that does not exist yet is fine.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def matching(pattern: str) -> list:
+        return store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}")) or []
+
+    # One level of folders after another; only hidden entries come to Python.
+    hidden: list[str] = []
+    level = ""
+    while len(matching(f"{level}*")):
+        for entry in matching(f"{level}[_.]*"):
+            below = store.listFiles(entry.getPath(), True)
+            while below.hasNext() and len(hidden) < 10:
+                key = below.next().getPath().toString()
+                if key.endswith(".csv") and key not in hidden:
+                    hidden.append(key)
+        level += "*/"
+    if hidden:
+        raise HiddenObjectsError(f"play files under {root} with hidden names: {hidden}")
+
+
 def list_objects(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Objects under ``root`` at any depth whose file name matches ``glob``
     (case-sensitive): ``path`` (the key relative to ``root``), ``content``
-    (UTF-8 text) and ``modified``. Names starting with '_' or '.' are hidden
-    from Spark's file listing, like marker objects."""
+    (UTF-8 text) and ``modified``. A play file that the listing would hide is an error."""
+    refuse_hidden_objects(spark, root)
     raw = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)

@@ -177,15 +177,22 @@ def run_event_time_daily_plays(
     A day's count is final and written once the watermark, the latest day
     seen minus ``lateness``, has passed it; plays arriving for a day that is
     already closed are dropped, and days still open are not in the table.
+
+    A play cannot be heard after its file arrived. One dated later than the day
+    after the arrival moves the watermark only to that day, so that a single
+    wrong date does not close the days in between; it is still counted under
+    its own date.
     """
     paths = RunningPaths(state_root)
-    valid = valid_plays(play_file_stream(spark, source_root, max_files_per_trigger))
+    log = play_file_stream(spark, source_root, max_files_per_trigger, keep=("path", "modified"))
+    valid = valid_plays(log, keep=("modified",))
     # The watermark needs a zoned timestamp: the day's local midnight.
-    day = F.date_trunc("DAY", F.col("listen_ts")).cast("timestamp").alias("day_start")
+    day = F.date_trunc("DAY", F.col("listen_ts")).cast("timestamp")
+    latest = F.date_trunc("DAY", F.col("modified") + F.make_dt_interval(F.lit(1)))
     counts = (
-        valid.select(day)
+        valid.select(F.least(day, latest).alias("day_start"), F.to_date("listen_ts").alias("listen_date"))
         .withWatermark("day_start", lateness)
-        .groupBy("day_start")
+        .groupBy("day_start", "listen_date")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
     query = (
@@ -197,7 +204,5 @@ def run_event_time_daily_plays(
         .start()
     )
     _await([query])
-    return spark.read.parquet(paths.table("daily")).select(
-        F.col("day_start").cast("timestamp_ntz").cast("date").alias("listen_date"),
-        F.col("plays").cast("bigint").alias("plays"),
-    )
+    daily = spark.read.parquet(paths.table("daily"))
+    return daily.groupBy("listen_date").agg(F.sum("plays").cast("bigint").alias("plays"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import time
 
 from riffle.streaming import running
 
@@ -32,3 +34,20 @@ def test_days_close_after_the_lateness_limit(spark, scratch):
     assert result["2025-03-02"] == 2
     assert "2025-03-03" not in result
     assert "2025-03-06" not in result
+
+
+def test_a_wrong_date_does_not_close_other_days(spark, scratch):
+    source, state = os.path.join(scratch, "src"), os.path.join(scratch, "state")
+    today = datetime.date.today()
+    old, new = today - datetime.timedelta(days=1), today + datetime.timedelta(days=1)
+    _write(source, "a.csv", [f"1,10,{old} 08:00:00", "2,10,9999-12-30 09:00:00"])
+    running.run_event_time_daily_plays(spark, source, state, lateness="4 days")
+    _write(source, "b.csv", [f"3,10,{old} 10:00:00", f"4,10,{new} 10:00:00"])
+    running.run_event_time_daily_plays(spark, source, state, lateness="4 days")
+    # Six days later the days so far close, with the play of the second file.
+    _write(source, "c.csv", ["5,10,9999-12-30 10:00:00"])
+    later = time.time() + 6 * 86400
+    os.utime(os.path.join(source, "streaming-data", "c.csv"), (later, later))
+    result = {str(r.listen_date): r.plays for r in running.run_event_time_daily_plays(
+        spark, source, state, lateness="4 days").collect()}
+    assert result == {str(old): 2, str(new): 1, "9999-12-30": 1}

@@ -121,3 +121,15 @@ def test_quote_inside_a_field_is_text(spark):
     objects = spark.createDataFrame([("a.csv", content)], "path string, content string")
     rows = play_objects.parse_play_objects(objects).orderBy("line_no").collect()
     assert [(r.line_no, r.user_id, r.device) for r in rows] == [(1, "1", '6" phone'), (2, "3", 'a, "b"\nc')]
+
+
+@pytest.mark.parametrize("name", ["_late/a.csv", "x/_b.csv", "x/.kept/deep/c.csv"])
+def test_play_files_with_hidden_names_stop_the_run(spark, scratch, name):
+    write_folder(scratch)
+    path = os.path.join(scratch, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as fh:
+        fh.write("user_id,track_id,listen_time\n1,2,2025-03-01 10:00:00\n")
+    for read in (play_objects.read_play_objects, ingest.play_file_stream):
+        with pytest.raises(play_objects.HiddenObjectsError, match=os.path.basename(name)):
+            read(spark, scratch)
