@@ -10,7 +10,7 @@ compared. Of two matching lines the later one goes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,48 +19,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffle.llm.set_lists import RareFirst, most_frequent, repeated_elements
-from riffle.llm.shingle_join import WordHashes, linked_pairs
+from riffle.llm.shingle_join import linked_pairs
 from riffle.llm.store import stored
+from riffle.llm.word_hashes import WordHasher
 
 
 class _Lines:
     """Cuts texts into lines and their sorted word sets."""
 
     def __init__(self) -> None:
-        self._hashes = WordHashes()
-
-    def __call__(self, text: bytes) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Numbers of the lines with a word, where each one's set starts, and the sets end to end."""
-        numbers, lengths, words = [], [], []
-        for i, line in enumerate(text.lower().split(b"\n")):
-            if found := line.split():
-                numbers.append(i)
-                lengths.append(len(found))
-                words += found
-        h = self._hashes.of(words)
-        line = np.repeat(np.arange(len(numbers)), lengths)
-        order = np.lexsort((h, line))
-        h, line = h[order], line[order]
-        new = np.ones(len(h), bool)
-        new[1:] = (h[1:] != h[:-1]) | (line[1:] != line[:-1])
-        h, line = h[new], line[new]
-        return numbers, np.searchsorted(line, np.arange(len(numbers))), h
-
-
-def _sets_of() -> Callable[[bytes], list[np.ndarray]]:
-    lines = _Lines()
-
-    def sets(text: bytes) -> list[np.ndarray]:
-        _, starts, h = lines(text)
-        return np.split(h, starts[1:]) if len(starts) else []
-
-    return sets
+        self._words = WordHasher()
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text the numbers of its lines with a word, where each one's set starts, and the sets end to end."""
+        for words in self._words(texts):
+            breaks = np.flatnonzero(words.data == ord("\n"))
+            # A line's number over all texts: the breaks before it and the texts before its own.
+            text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+            line = np.searchsorted(breaks, words.starts) + text
+            order = np.lexsort((words.hashes, line))
+            h, line, text = words.hashes[order], line[order], text[order]
+            new = np.ones(len(h), bool)
+            new[1:] = (h[1:] != h[:-1]) | (line[1:] != line[:-1])
+            h, line, text = h[new], line[new], text[new]
+            opens = np.flatnonzero(np.diff(line, prepend=-1))
+            n_texts = np.arange(len(words.first))
+            set_bounds, line_bounds = np.searchsorted(text, n_texts), np.searchsorted(text[opens], n_texts)
+            first_line = np.searchsorted(breaks, words.bounds) + n_texts
+            for i in range(len(words.first) - 1):
+                of_text = opens[line_bounds[i] : line_bounds[i + 1]]
+                yield line[of_text] - first_line[i], of_text - set_bounds[i], h[set_bounds[i] : set_bounds[i + 1]]
+
+
+class _LineSets(_Lines):
+    """The word sets alone."""
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for _, starts, h in super().__call__(texts):
+            ends = starts.tolist()[1:] + [len(h)]
+            for start, end in zip(starts.tolist(), ends):
+                yield h[start:end]
 
 
 def _frequent_words(texts: DataFrame) -> np.ndarray:
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = _Lines()
-        yield from repeated_elements(lines(t.as_py())[2] for batch in batches for t in batch.column(0))
+        yield from repeated_elements(h for batch in batches for _, _, h in lines(batch.column(0)))
 
     return most_frequent(texts.select("text").mapInArrow(repeated, "element long, n long"))
 
@@ -77,16 +81,15 @@ def _described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         lines, order, seen = _Lines(), RareFirst(shared.value), set()
         for batch in batches:
             doc, number, ids, size, sketch, listed, ends = [], [], [], [], [], [], [0]
-            for i, text in enumerate(batch.column(1)):
-                numbers, starts, h = lines(text.as_py())
-                if not numbers:
+            for i, (numbers, starts, h) in enumerate(lines(batch.column(1))):
+                if not len(numbers):
                     continue
                 n = np.diff(np.append(starts, len(h)))
                 line = np.repeat(np.arange(len(n)), n)
                 by_rarity = h[np.lexsort((h, order.places(h), line))]
                 place = np.arange(len(h)) - starts[line]
                 doc += [i] * len(n)
-                number += numbers
+                number.append(numbers)
                 raw, bounds = h.tobytes(), np.append(starts, len(h)).tolist()
                 own = [xxhash.xxh3_64_intdigest(raw[8 * a : 8 * b]) for a, b in zip(bounds, bounds[1:])]
                 new = np.zeros(len(own), bool)
@@ -105,7 +108,7 @@ def _described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(doc, pa.int64())),
-                    pa.array(number, pa.int32()),
+                    pa.array(np.concatenate(number).astype(np.int32) if number else [], pa.int32()),
                     pa.array(np.array(ids, np.uint64).view(np.int64)),
                     pa.array(np.concatenate(size) if size else [], pa.int32()),
                     pa.array(np.concatenate(sketch).view(np.int64) if sketch else [], pa.int64()),
@@ -166,7 +169,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         """Numbers ``b`` of the candidate pairs (``a`` earlier than ``b``) that do match."""
         numbers = distinct.select("number", "set_id")
         pairs = pairs.distinct().join(numbers.toDF("a", "id_a"), "a").join(numbers.toDF("b", "id_b"), "b")
-        matching = linked_pairs(texts, _sets_of, stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "line-pairs"))
+        matching = linked_pairs(texts, _LineSets, stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "line-pairs"))
         return stored(matching.select(F.col("b").alias("set_id")).distinct(), "later")
 
     # Compare each line with the first line of its lists, which settles copies of any number.

@@ -19,6 +19,7 @@ costs a few comparisons for each copy, and no link between components is missed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import combinations
 from math import comb
 
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from riffle.llm.components import components
 from riffle.llm.set_lists import RareFirst, most_frequent, repeated_elements, shared_lists
 from riffle.llm.store import stored
+from riffle.llm.word_hashes import WordHasher
 
 #: Threshold 4 / 5: sets link when 5 * shared >= 4 * united shingles.
 _PART, _WHOLE = 4, 5
@@ -66,19 +68,12 @@ def _n_subsets(n: int) -> int:
 LARGEST_SMALL = max(n for n in range(1, 40) if _n_subsets(n) <= _LIST_COST * _listed(n))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
-
-    _MOST = 1_000_000
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > self._MOST:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    ordered = np.sort(values)
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return ordered[new]
 
 
 class Shingler:
@@ -86,21 +81,24 @@ class Shingler:
 
     def __init__(self, width: int) -> None:
         self.width = width
-        self._hashes = WordHashes()
+        self._words = WordHasher()
         self._factors = np.random.default_rng(width).integers(0, 1 << 63, width, np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def __call__(self, text: bytes) -> np.ndarray:
-        """The sorted distinct shingles; a text with fewer words is one shingle, without words none."""
-        words = text.lower().split()
-        if len(words) < self.width:
-            return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))] if words else [], np.uint64)
-        h = self._hashes.of(words)
-        n = len(words) - self.width + 1
-        mixed = np.zeros(n, np.uint64)
-        for k, factor in enumerate(self._factors):
-            mixed += h[k : k + n] * factor
-            mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed)
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's sorted distinct shingles; with fewer words the whole is one shingle, without words none."""
+        for words in self._words(texts):
+            h = words.hashes
+            mixed = np.zeros(max(0, len(h) - self.width + 1), np.uint64)
+            for k, factor in enumerate(self._factors):
+                mixed += h[k : k + len(mixed)] * factor
+                mixed ^= mixed >> np.uint64(29)
+            first = words.first.tolist()
+            for start, end in zip(first, first[1:]):
+                if end - start >= self.width:
+                    yield distinct(mixed[start : end - self.width + 1])
+                else:
+                    whole = h[start:end].tobytes()
+                    yield np.array([xxhash.xxh3_64_intdigest(whole)] if whole else [], np.uint64)
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -145,8 +143,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
         def sets() -> Iterator[np.ndarray]:
             for batch in batches:
-                for text in batch.column(0):
-                    found = shingler(text.as_py())
+                for found in shingler(batch.column(0)):
                     if (own := set_id(found)) not in seen:
                         seen.add(own)
                         yield found
@@ -164,8 +161,7 @@ def _described(texts: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
         shingler, order, seen = Shingler(width), RareFirst(shared.value), set()
         for batch in batches:
             ids, sizes, sketches, subsets, listed = [], [], [], [], []
-            for text in batch.column(1):
-                found = shingler(text.as_py())
+            for found in shingler(batch.column(1)):
                 own, n = set_id(found), len(found)
                 ids.append(own)
                 sizes.append(n)
@@ -192,10 +188,12 @@ def _described(texts: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
     return texts.mapInArrow(described, f"doc_id {id_type}, {columns}")
 
 
-def linked_pairs(texts: DataFrame, sets_of: Callable[[], Callable[[bytes], list[np.ndarray]]], pairs: DataFrame) -> DataFrame:
+def linked_pairs(
+    texts: DataFrame, sets_of: Callable[[], Callable[[pa.Array], Iterator[np.ndarray]]], pairs: DataFrame
+) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of set ids whose sets link.
 
-    ``sets_of()`` makes, once per task, the function from a text to its sets.
+    ``sets_of()`` makes, once per task, the function from a column of texts to their sets.
 
     The sets are made again from the texts, for the documents that a fixed-size
     bit filter of the wanted ids lets through; the joins below are exact.
@@ -215,14 +213,13 @@ def linked_pairs(texts: DataFrame, sets_of: Callable[[], Callable[[bytes], list[
         make, seen, bits = sets_of(), set(), shared.value
         for batch in batches:
             ids, sets = [], []
-            for text in batch.column(0):
-                for found in make(text.as_py()):
-                    own = set_id(found)
-                    at = own & ((1 << _FILTER_BITS) - 1)
-                    if int(bits[at >> 5]) >> (at & 31) & 1 and own not in seen:
-                        seen.add(own)
-                        ids.append(own)
-                        sets.append(found.view(np.int64))
+            for found in make(batch.column(0)):
+                own = set_id(found)
+                at = own & ((1 << _FILTER_BITS) - 1)
+                if int(bits[at >> 5]) >> (at & 31) & 1 and own not in seen:
+                    seen.add(own)
+                    ids.append(own)
+                    sets.append(found.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"]
             )
@@ -299,10 +296,6 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = _texts(docs, id_col, text_col)
 
-    def sets_of() -> Callable[[bytes], list[np.ndarray]]:
-        shingler = Shingler(width)
-        return lambda text: [shingler(text)]
-
     described = stored(_described(texts, width, _frequent_shingles(texts, width)), "shingle-sets")
 
     def entries(column: str) -> DataFrame:
@@ -330,7 +323,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(_can_link("n", "m"))
     )
     tried = stored(near.select(*_pair("set_id", "centre")).distinct(), "pairs")
-    links = stored(linked_pairs(texts, sets_of, tried).union(proven), "links")
+    links = stored(linked_pairs(texts, partial(Shingler, width), tried).union(proven), "links")
     groups = components(links)
 
     # Then compare members of different components, where lists still hold some:
@@ -342,7 +335,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         last = members is None or (total[0] or 0) <= _FEW_PAIRS * total[1]
         more = stored(_across(mixed, None if last else members).join(tried, ["a", "b"], "left_anti"), "pairs")
         if not more.isEmpty():
-            links = stored(links.union(linked_pairs(texts, sets_of, more)), "links")
+            links = stored(links.union(linked_pairs(texts, partial(Shingler, width), more)), "links")
             groups = components(links)
             tried = tried.union(more)
         if last:
