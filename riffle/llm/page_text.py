@@ -32,7 +32,7 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold no article text, wherever they stand.
-_FURNITURE = frozenset("nav footer aside form button dialog menu head".split())
+_FURNITURE = frozenset("nav footer aside button dialog menu head".split())
 #: Words in a class, id or role that mark such an element.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -41,74 +41,172 @@ _FURNITURE_NAMES = frozenset(
     "toolbar widget".split()
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ARTICLES = frozenset(("article", "main"))
+_CELLS = frozenset("td th caption table".split())
+_ROWS = frozenset("td th tr tbody thead tfoot caption table".split())
+_LISTS = _CELLS | {"ul", "ol", "menu", "dl"}
+#: Start tags that end an open element of their kind: which ones, and what shields them.
+_IMPLIED_ENDS = {
+    "li": (frozenset(("li",)), _LISTS),
+    "dt": (frozenset(("dt", "dd")), _LISTS),
+    "dd": (frozenset(("dt", "dd")), _LISTS),
+    "td": (frozenset(("td", "th")), frozenset(("table",))),
+    "th": (frozenset(("td", "th")), frozenset(("table",))),
+    "tr": (frozenset(("tr",)), frozenset(("table",))),
+}
+_PARAGRAPH = frozenset(("p",))
 _WINDOW = 3
 #: Without a marked article, a stretch of text counts if its peak reaches this part of the highest.
+#: So does an article inside an element named like furniture, by its length.
 _PEAK = 0.2
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _FURNITURE or (tag == "header" and not in_article):
-        return True
-    if tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
-        return False
-    for names in _NAMES.findall(attributes):
-        if not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", "".join(names).lower())):
-            return True
-    return False
+class _Element:
+    """An element of a page.
 
+    ``text`` counts the characters in it, ``size`` those that are not furniture, and
+    ``longest`` those of its longest article.
+    """
 
-def _lines(html: str) -> tuple[list[str], bool]:
-    """The page's lines, furniture as runs of empty ones, and whether an article is marked.
+    __slots__ = ("tag", "parent", "names", "suspect", "furniture", "in_article", "text", "size", "longest")
 
-    With a marked article, text outside of it is furniture too.
+    def __init__(self, tag: str, parent: _Element | None, attributes: str = "") -> None:
+        self.tag, self.parent = tag, parent
+        self.names = _furniture_names(attributes) if attributes and tag not in ("html", "body", *_ARTICLES) else []
+        within = parent is not None and parent.in_article
+        self.suspect = bool(self.names) or tag == "form" or (tag == "header" and not within)
+        self.furniture = tag in _FURNITURE or (parent is not None and parent.furniture)
+        self.in_article = within or tag in _ARTICLES
+        self.text = self.size = self.longest = 0
+
+
+def _furniture_names(attributes: str) -> list[str]:
+    """The names in a class, id or role that hold a word for furniture."""
+    names = " ".join(map("".join, _NAMES.findall(attributes))).lower().split()
+    return [n for n in names if not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", n))]
+
+
+def _innermost(element: _Element | None, tags: frozenset[str], shields: frozenset[str]) -> _Element | None:
+    """The innermost open element with one of ``tags``, unless one of ``shields`` lies before it."""
+    while element is not None and element.tag not in tags:
+        if element.tag in shields:
+            return None
+        element = element.parent
+    return element
+
+
+def _parsed(html: str) -> tuple[list[_Element], list[tuple[str, _Element]]]:
+    """The page's elements, outer ones first, and its lines with the element each stands in.
+
+    Paragraphs, list items and table cells without an end tag end where HTML ends them.
+    Inline elements are left out unless they may be furniture.
     """
-    inside: list[str] = []
-    outside: list[str] = []
+    top = _Element("", None)
+    elements = [top]
+    lines: list[tuple[str, _Element]] = []
     parts: list[str] = []
-    articles = 0
-    marked = False
-    skipped, depth = "", 0  # the open furniture element and how deeply its tag is nested
 
     def end_line() -> None:
         line = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if line:
-            (inside if articles else outside).append(line)
-
-    def gap() -> None:
-        (inside if articles else outside).extend([""] * _WINDOW)
+            lines.append((line, top))
 
     at = 0
     for m in _MARKUP.finditer(html):
-        if not skipped:
-            parts.append(html[at : m.start()])
+        parts.append(html[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        closing = bool(m[2])
-        if skipped:
-            if tag == skipped and not m[4].rstrip().endswith("/"):
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
-        if tag == "br":
-            parts.append(" ")
-        if not closing and tag not in _VOID and _is_furniture(tag, m[4], bool(articles)):
+        block = tag in _BLOCKS
+        if block:
             end_line()
-            gap()
-            skipped, depth = tag, 1
+        elif tag == "br":
+            parts.append(" ")
+        if m[2]:
+            if tag in ("html", "body"):
+                continue
+            shields = frozenset(("table",)) if tag in _ROWS else _LISTS if tag == "li" else _CELLS
+            ended = _innermost(top, frozenset((tag,)), shields if block or tag == "head" else _BLOCKS)
+            if ended is not None:
+                if ended.suspect or ended.furniture or ended is not top:
+                    end_line()
+                top = ended.parent
             continue
-        if tag in _BLOCKS:
+        if top.tag == "head" and tag not in _VOID:
             end_line()
-        if tag in ("article", "main"):
-            articles = max(0, articles + (-1 if closing else 1))
-            marked = True
-    if not skipped:
-        parts.append(html[at:])
+            top = top.parent
+        if tag in _IMPLIED_ENDS and (ended := _innermost(top, *_IMPLIED_ENDS[tag])) is not None:
+            top = ended.parent
+        if block and (ended := _innermost(top, _PARAGRAPH, _CELLS)) is not None:
+            top = ended.parent
+        if tag in _VOID or m[4].endswith("/"):
+            continue
+        element = _Element(tag, top, m[4])
+        inline = top.parent is not None and top.tag not in _BLOCKS
+        if block or inline or element.suspect or element.furniture:
+            if element.suspect or element.furniture:
+                end_line()
+            top = element
+            elements.append(element)
+    parts.append(html[at:])
     end_line()
-    return (inside, True) if marked and any(inside) else (outside + inside, False)
+    return elements, lines
+
+
+def _mark_furniture(elements: list[_Element], lines: list[tuple[str, _Element]]) -> None:
+    """Decide which elements are furniture.
+
+    A form or an element named like furniture is none if it wraps the page's text: an
+    article of some length, or most of all text. Names that such a wrapper bears are then
+    no sign of furniture in other elements either.
+    """
+    for line, element in lines:
+        if not element.furniture:
+            element.text += len(line)
+            element.size += len(line)
+    for e in reversed(elements[1:]):
+        e.parent.text += e.text
+    longest = max((e.text for e in elements if e.tag in _ARTICLES and not e.suspect), default=0)
+    wrappers: set[str] = set()
+    dropped = []
+    for e in reversed(elements[1:]):
+        if e.suspect and not e.furniture:
+            if 2 * e.size > elements[0].text or e.longest > _PEAK * longest:
+                wrappers.update(e.names)
+            else:
+                dropped.append(e)
+                continue
+        if e.tag in _ARTICLES:
+            e.longest = max(e.longest, e.size)
+        e.parent.size += e.size
+        e.parent.longest = max(e.parent.longest, e.longest)
+    for e in dropped:
+        e.furniture = not e.names or not all(_extends(n, wrappers) for n in e.names)
+    for e in elements[1:]:
+        e.furniture = e.furniture or e.parent.furniture
+
+
+def _extends(name: str, wrappers: set[str]) -> bool:
+    """Whether a name is a wrapper's, or one with more words that do not stand for furniture."""
+    return name in wrappers or any(
+        name.startswith(w + "-") and _FURNITURE_NAMES.isdisjoint(name[len(w) :].split("-")) for w in wrappers
+    )
+
+
+def _lines(html: str) -> tuple[list[str], bool]:
+    """The page's lines, furniture as runs of empty ones, and whether an article is marked.
+
+    With a marked article, text outside of it is furniture too.
+    """
+    elements, lines = _parsed(html)
+    _mark_furniture(elements, lines)
+    marked = any(e.in_article and not e.furniture for _, e in lines)
+    found: list[str] = []
+    for line, e in lines:
+        found.extend([""] * _WINDOW if e.furniture or (marked and not e.in_article) else [line])
+    return found, marked
 
 
 def main_text(html: str | None) -> str:
