@@ -1,10 +1,12 @@
 """Extract the main text of web pages from the distribution of text over their lines.
 
 Markup is stripped and every block element becomes a line. Lines of page
-furniture (menus, forms, adverts, comments and the like) count as empty. The text
+furniture (menus, forms, adverts, comments and the like) count as empty. A page
+that marks its article gives the text of that article. On other pages the text
 lengths are summed over a sliding window of lines; where the sum surges from
 nothing, running text begins, and where it dives back to nothing, it ends. The
-text between the two points is kept.
+stretches with the highest sums show which element holds the article, and all
+text of that element is kept, short lines between furniture included.
 """
 
 from __future__ import annotations
@@ -55,8 +57,12 @@ _IMPLIED_ENDS = {
     "tr": (frozenset(("tr",)), frozenset(("table",))),
 }
 _PARAGRAPH = frozenset(("p",))
+#: Elements that hold a whole text; others, such as paragraphs and lists, are parts of one.
+_CONTAINERS = frozenset("article body center div fieldset form html main section td".split())
+#: Elements nested more deeply stand beside each other, as in browsers.
+_DEEPEST = 512
 _WINDOW = 3
-#: Without a marked article, a stretch of text counts if its peak reaches this part of the highest.
+#: A stretch of text is a main one if its peak reaches this part of the highest.
 #: So does an article inside an element named like furniture, by its length.
 _PEAK = 0.2
 
@@ -68,7 +74,7 @@ class _Element:
     ``longest`` those of its longest article.
     """
 
-    __slots__ = ("tag", "parent", "names", "suspect", "furniture", "in_article", "text", "size", "longest")
+    __slots__ = ("tag", "parent", "names", "suspect", "furniture", "in_article", "depth", "text", "size", "longest")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str = "") -> None:
         self.tag, self.parent = tag, parent
@@ -77,6 +83,7 @@ class _Element:
         self.suspect = bool(self.names) or tag == "form" or (tag == "header" and not within)
         self.furniture = tag in _FURNITURE or (parent is not None and parent.furniture)
         self.in_article = within or tag in _ARTICLES
+        self.depth = parent.depth + 1 if parent is not None else 0
         self.text = self.size = self.longest = 0
 
 
@@ -143,6 +150,8 @@ def _parsed(html: str) -> tuple[list[_Element], list[tuple[str, _Element]]]:
             top = ended.parent
         if tag in _VOID or m[4].endswith("/"):
             continue
+        if top.depth == _DEEPEST:
+            top = top.parent
         element = _Element(tag, top, m[4])
         inline = top.parent is not None and top.tag not in _BLOCKS
         if block or inline or element.suspect or element.furniture:
@@ -195,25 +204,8 @@ def _extends(name: str, wrappers: set[str]) -> bool:
     )
 
 
-def _lines(html: str) -> tuple[list[str], bool]:
-    """The page's lines, furniture as runs of empty ones, and whether an article is marked.
-
-    With a marked article, text outside of it is furniture too.
-    """
-    elements, lines = _parsed(html)
-    _mark_furniture(elements, lines)
-    marked = any(e.in_article and not e.furniture for _, e in lines)
-    found: list[str] = []
-    for line, e in lines:
-        found.extend([""] * _WINDOW if e.furniture or (marked and not e.in_article) else [line])
-    return found, marked
-
-
-def main_text(html: str | None) -> str:
-    """The article of a page: its lines in order, joined by line feeds; empty if there is none."""
-    if not html:
-        return ""
-    lines, marked = _lines(html)
+def _main_stretches(lines: list[str]) -> list[tuple[int, int]]:
+    """Where the text surges and dives, for the stretches whose peak is near the highest."""
     sums = [sum(map(len, lines[i : i + _WINDOW])) for i in range(len(lines))]
     stretches: list[tuple[int, int, int]] = []  # surge, dive, peak
     surge = None
@@ -223,10 +215,47 @@ def main_text(html: str | None) -> str:
         elif not total and surge is not None:
             stretches.append((surge, i, max(sums[surge:i])))
             surge = None
-    least = 0 if marked else _PEAK * max((peak for _, _, peak in stretches), default=0)
-    return "\n".join(
-        line for surge, dive, peak in stretches if peak >= least for line in lines[surge:dive] if line
-    )
+    least = _PEAK * max((peak for _, _, peak in stretches), default=0)
+    return [(surge, dive) for surge, dive, peak in stretches if peak >= least]
+
+
+def _path(element: _Element | None) -> list[_Element]:
+    """The element and all around it, from the page inwards."""
+    path = []
+    while element is not None:
+        path.append(element)
+        element = element.parent
+    return path[::-1]
+
+
+def _container(lines: list[tuple[str, _Element]]) -> _Element:
+    """The element that holds the main stretches of text and the page's headline."""
+    found: list[tuple[str, _Element | None]] = []
+    for line, e in lines:
+        found.extend([("", None)] * _WINDOW if e.furniture else [(line, e)])
+    inside = {e for surge, dive in _main_stretches([line for line, _ in found]) for _, e in found[surge:dive] if e}
+    inside.update([e for _, e in lines if e.tag == "h1" and not e.furniture][:1])
+    paths = [_path(e) for e in inside]
+    shared = [level[0] for level in zip(*paths) if all(e is level[0] for e in level)]
+    while len(shared) > 1 and shared[-1].tag not in _CONTAINERS:
+        shared.pop()
+    return shared[-1]
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page: its lines in order, joined by line feeds; empty if there is none."""
+    if not html:
+        return ""
+    elements, lines = _parsed(html)
+    _mark_furniture(elements, lines)
+    kept = [(line, e) for line, e in lines if not e.furniture]
+    marked = [(line, e) for line, e in kept if e.in_article]
+    if marked:
+        kept = marked
+    elif kept:
+        container = _container(lines)
+        kept = [(line, e) for line, e in kept if container in _path(e)]
+    return "\n".join(line for line, _ in kept)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
