@@ -1,9 +1,9 @@
 """Extract the main text of web pages from the distribution of text over their lines.
 
 Markup is stripped and every block element becomes a line. Lines of page
-furniture (menus, forms, adverts, comments and the like) count as empty. A page
-that marks its article gives the text of that article. On other pages the text
-lengths are summed over a sliding window of lines; where the sum surges from
+furniture (menus, forms, adverts, comments and the like) count as empty. If
+most of the other text stands in marked articles, these are the result. On other
+pages the text lengths are summed over a sliding window of lines; where the sum surges from
 nothing, running text begins, and where it dives back to nothing, it ends. The
 stretches with the highest sums show which element holds the article, and all
 text of that element is kept, short lines between furniture included.
@@ -42,6 +42,8 @@ _FURNITURE_NAMES = frozenset(
     "notices popup promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Names that start so tell what an element has or is about, not what it is.
+_TRAITS = ("category-", "has-", "no-", "tag-", "with-")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _ARTICLES = frozenset(("article", "main"))
 _CELLS = frozenset("td th caption table".split())
@@ -78,7 +80,7 @@ class _Element:
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str = "") -> None:
         self.tag, self.parent = tag, parent
-        self.names = _furniture_names(attributes) if attributes and tag not in ("html", "body", *_ARTICLES) else []
+        self.names = _furniture_names(attributes) if attributes and tag not in ("html", "body") else []
         within = parent is not None and parent.in_article
         self.suspect = bool(self.names) or tag == "form" or (tag == "header" and not within)
         self.furniture = tag in _FURNITURE or (parent is not None and parent.furniture)
@@ -90,7 +92,9 @@ class _Element:
 def _furniture_names(attributes: str) -> list[str]:
     """The names in a class, id or role that hold a word for furniture."""
     names = " ".join(map("".join, _NAMES.findall(attributes))).lower().split()
-    return [n for n in names if not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", n))]
+    return [
+        n for n in names if not n.startswith(_TRAITS) and not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", n))
+    ]
 
 
 def _innermost(element: _Element | None, tags: frozenset[str], shields: frozenset[str]) -> _Element | None:
@@ -168,7 +172,7 @@ def _mark_furniture(elements: list[_Element], lines: list[tuple[str, _Element]])
     """Decide which elements are furniture.
 
     A form or an element named like furniture is none if it wraps the page's text: an
-    article of some length, or most of all text. Names that such a wrapper bears are then
+    article of some length, or most of all text where no such article is marked. Names that such a wrapper bears are then
     no sign of furniture in other elements either.
     """
     for line, element in lines:
@@ -182,7 +186,8 @@ def _mark_furniture(elements: list[_Element], lines: list[tuple[str, _Element]])
     dropped = []
     for e in reversed(elements[1:]):
         if e.suspect and not e.furniture:
-            if 2 * e.size > elements[0].text or e.longest > _PEAK * longest:
+            most = 2 * e.size > elements[0].text and longest < _PEAK * e.size
+            if most or e.longest > _PEAK * longest:
                 wrappers.update(e.names)
             else:
                 dropped.append(e)
@@ -250,7 +255,7 @@ def main_text(html: str | None) -> str:
     _mark_furniture(elements, lines)
     kept = [(line, e) for line, e in lines if not e.furniture]
     marked = [(line, e) for line, e in kept if e.in_article]
-    if marked:
+    if marked and 2 * sum(len(line) for line, _ in marked) >= sum(len(line) for line, _ in kept):
         kept = marked
     elif kept:
         container = _container(lines)
