@@ -352,10 +352,18 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: the row with the smallest id.
+    """``docs`` with one row of each component: the one with the smallest id, known ids first.
 
-    Rows without an id are kept, and so are rows that repeat the staying id.
+    Rows are told apart by id, text and, if both repeat, their place, so exactly one row
+    stays whatever the ids. Rows without words link with nothing and all stay.
     """
-    linked = link_documents(docs.select(id_col, text_col), id_col, text_col)
-    surplus = linked.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(surplus, id_col, "left_anti")
+    key = F.struct(
+        F.col(id_col).isNull().alias("no_id"),
+        F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("text_hash"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    rows = stored(docs.select(F.struct("*").alias("row"), key.alias("key")), "keyed-rows")
+    linked = link_documents(rows.select("key", F.col("row")[text_col].alias("text")), "key")
+    staying = linked.where(F.col("key.place") == F.col("component_id.place")).select(F.col("key.place").alias("place"))
+    return rows.join(staying, F.col("key.place") == F.col("place"), "left_semi").select("row.*")

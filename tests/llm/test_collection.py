@@ -61,6 +61,14 @@ def test_one_document_of_each_group_stays(spark):
     assert shingle_join.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    copy = "a b c d e f"
+    rows = [(None, copy, "null id"), (2, copy, "x"), (2, copy, "x"), (3, copy, "y"), (3, "a text of its own here", "z")]
+    rows += [(None, "only without an id here", "n")] * 2 + [(2, None, "empty")]
+    kept = shingle_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, n string")).collect()
+    assert Counter(r.n for r in kept) == Counter("xzn") + Counter(["empty"])
+
+
 def test_components_of_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99}
