@@ -4,10 +4,15 @@ An item of n characters may differ by a few edits, its error budget. Cut into
 one piece more than the budget, at least one piece of any such copy is
 unchanged, so exact piece hits find every copy. Each hit is verified with
 Myers's bit-parallel edit distance around the place where the item would lie.
+
+Short items also occur by chance within words or after an edit, so they must
+stand in a document as they are, between word borders.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -16,8 +21,10 @@ from pyspark.sql import functions as F
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.05
-#: Items shorter than this (after normalising) also occur in unrelated texts.
-SHORTEST_ITEM = 25
+#: Items shorter than this (after normalising) only match verbatim and as whole words.
+SHORTEST_EDITED = 25
+#: Thai to Khmer, kana and ideographs: scripts without spaces, where a word may end after any character.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Characters of items searched for in one pass; larger benchmarks take more passes.
 _CHARS_A_PASS = 2_000_000
 
@@ -53,6 +60,16 @@ def best_distance(pattern_bits: dict[str, int], size: int, text: str) -> int:
     return best
 
 
+def _is_border(text: str, at: int) -> bool:
+    """Whether a word can end or start before the character at ``at``."""
+    if not 0 < at < len(text):
+        return True
+    before, after = text[at - 1], text[at]
+    if _UNSPACED.match(before) or _UNSPACED.match(after):
+        return True
+    return not all(unicodedata.category(c)[0] in "LMN" for c in (before, after))
+
+
 class Matcher:
     """Finds a set of items in texts."""
 
@@ -63,9 +80,9 @@ class Matcher:
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, raw in items:
             text = normalised(raw or "")
-            if len(text) < SHORTEST_ITEM:
+            if not text:
                 continue
-            budget = int(len(text) * error_rate)
+            budget = int(len(text) * error_rate) if len(text) >= SHORTEST_EDITED else 0
             bits: dict[str, int] = {}
             for i, c in enumerate(text):
                 bits[c] = bits.get(c, 0) | 1 << i
@@ -93,6 +110,10 @@ class Matcher:
                     continue
                 tried.add((k, start))
                 _, item, budget, bits = self.items[k]
+                if len(item) < SHORTEST_EDITED:
+                    if _is_border(text, start) and _is_border(text, last + 1):
+                        found[k] = 0
+                    continue
                 around = text[max(0, start - budget) : start + len(item) + budget]
                 edits = 0 if item in around else best_distance(bits, len(item), around)
                 if edits <= budget:
