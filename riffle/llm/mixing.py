@@ -3,9 +3,11 @@
 A source whose target is ``r`` times its size keeps ``floor(r)`` certain copies
 of every document. The rest of the target is drawn by Pareto order sampling:
 each document gets random odds u / (1 - u), divided by the odds of its
-inclusion probability, the fraction of ``r``; the lowest-ranked documents are
-taken until their words fill the rest. So the sample's size is fixed, up to one
-document, while inclusion probabilities differ between sources.
+inclusion probability; the lowest-ranked documents are taken until their words
+fill the rest. So the sample's size is fixed, up to one document, while
+inclusion probabilities differ. Their odds are those of the fraction of ``r``
+times the square root of the document's words: long documents are drawn more
+readily, so fewer documents are repeated for the same number of words.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from riffle.llm.store import stored
 from riffle.llm.text import WORD, word_count
 
 
+#: A document of so many words has the inclusion odds of its source's fraction.
+_EVEN_WORDS = 256.0
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_copies: float = 2.0
 ) -> DataFrame:
@@ -68,7 +74,7 @@ def copies_per_source(rows: DataFrame, targets: DataFrame, n_rows: int) -> DataF
         .withColumn("draw", ratio - F.col("whole"))
         .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
     )
-    # Within a source the inclusion probability is one value, so u has the order of the ranks.
+    # u holds the document's share of the inclusion odds, so within a source it has the order of the ranks.
     cut = rows.withColumn("stretch", stretch_of(F.col("u"), stretches(n_rows)))
     sums = cut.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("stretch"))
@@ -120,8 +126,13 @@ def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def draw(seed: int, id_col: str = "doc_id", text_col: str = "text") -> Column:
-    """The row's random number: it depends on the seed, the id and the text alone."""
-    return uniform(seed, F.col(id_col), F.col(text_col))
+    """The row's random number in [0, 1), lower for long texts: its odds are divided by the text's inclusion odds.
+
+    It depends on the seed, the id and the text alone.
+    """
+    u = uniform(seed, F.col(id_col), F.col(text_col))
+    odds = F.sqrt(F.greatest(word_count(F.col(text_col)), F.lit(1)) / F.lit(_EVEN_WORDS))
+    return u / (u + (1 - u) * odds)
 
 
 def mix(docs: DataFrame, seed: int = 11, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:

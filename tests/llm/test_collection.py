@@ -98,6 +98,13 @@ def test_mixture_meets_its_targets(spark, scratch):
     assert Counter(r.doc_id for r in mixing.mix(docs).collect()) == +Counter({r.doc_id: r.copies for r in mixed if r.size})
 
 
+def test_long_documents_are_drawn_more_readily(spark):
+    docs = spark.createDataFrame([(i, "w " * (5 if i % 2 else 80), "a") for i in range(2000)], "doc_id long, text string, source string")
+    copies = Counter(r.doc_id for r in mixing.mix(docs).select("doc_id").collect())
+    again = Counter(i % 2 for i, n in copies.items() if n == 2)
+    assert len(copies) == 2000 and again[0] > 1.5 * again[1] > 0
+
+
 def test_shards_are_even_and_mixed(spark):
     rows = spark.createDataFrame([(i, "ab"[i % 5 == 0], 1) for i in range(1003)] + [(None, None, 2)] * 2, "doc_id long, source string, shard int")
     placed = sharding.assign_shards(rows, 10).collect()
