@@ -1,8 +1,8 @@
 """Find secrets in texts: known forms by pattern, unknown ones by how random they look.
 
 Three patterns give the base spans: assignments such as ``api_key = ...``,
-access key ids and long hexadecimal strings. Any other long string of letters
-and digits is a candidate. Its encoding is inferred from its characters, and
+access key ids and long hexadecimal strings. Any other long string with letters,
+with or without digits, is a candidate. Its encoding is inferred from its characters, and
 three tests ask whether it could be random in that encoding: chi-squared
 uniformity over the alphabet, the number of runs above and below the alphabet's
 middle, and serial correlation of neighbours. Alphabets are ordered from common
@@ -10,8 +10,8 @@ to rare letters, so ordinary writing gathers at one end and fails.
 
 Random strings are the tests' null hypothesis. Candidates that the
 Benjamini-Hochberg procedure rejects are ordinary writing and are cleared; it
-runs by encoding and length band over the whole collection, since short strings
-give weaker evidence, and bounds the share of random strings among those cleared.
+runs by encoding, length band and presence of digits over the whole collection,
+since short strings give weaker evidence and most strings of letters are words, and bounds the share of random strings among those cleared.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _ASSIGN = (
 )
 _ACCESS = r"(AKIA[A-Z0-9]{14,})"
 _HEX = r"([0-9a-f]{16,})"
-_CANDIDATE = r"([A-Za-z0-9+/_-]{20,})"
+_CANDIDATE = r"([A-Za-z0-9+/_-]{16,})"
 _SHORTEST_ASSIGNED = 12
 
 _COMMON_FIRST = "etaoinsrhldcumfpgwybvkxjqz"
@@ -135,7 +135,7 @@ def _random_p_value(value: Column, alphabet: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Long strings holding letters and digits, with their test stratum and p-value."""
+    """Long strings holding letters, with their test stratum and p-value."""
 
     def judged(m: Column) -> Column:
         name, alphabet = F.lit("other"), F.lit("")
@@ -143,15 +143,15 @@ def _candidates(text: Column) -> Column:
             fits = m["value"].rlike(f"^[{characters}]+$")
             name = F.when(fits, F.lit(encoding)).otherwise(name)
             alphabet = F.when(fits, F.lit(letters)).otherwise(alphabet)
-        band = F.when(F.length(m["value"]) < 32, "short").when(F.length(m["value"]) < 64, "medium").otherwise("long")
+        band = F.when(F.length(m["value"]) < 20, "brief").when(F.length(m["value"]) < 32, "short").when(F.length(m["value"]) < 64, "medium").otherwise("long")
         return F.struct(
             m["start"].alias("start"),
             m["end"].alias("end"),
-            F.concat_ws("/", name, band).alias("stratum"),
+            F.concat_ws("/", name, band, F.when(~m["value"].rlike("[0-9]"), "letters")).alias("stratum"),
             let(alphabet, lambda a: _random_p_value(m["value"], a)).alias("p"),
         )
 
-    mixed = F.filter(_matches(text, _CANDIDATE), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
+    mixed = F.filter(_matches(text, _CANDIDATE), lambda m: m["value"].rlike("[A-Za-z]"))
     return F.transform(mixed, judged)
 
 
@@ -169,7 +169,7 @@ def _cleared_below(found: DataFrame, rate: float) -> dict[str, float]:
     bound = F.pow(F.lit(10.0), -F.col("step") / _STEPS_PER_DECADE)  # no p-value of the step is above it
     passed = counted.select("stratum", bound.alias("bound"), upto.alias("upto"), F.sum("n").over(stratum).alias("all"))
     limits = passed.where(F.col("bound") <= rate * F.col("upto") / F.col("all")).groupBy("stratum").agg(F.max("bound"))
-    return {stratum: limit for stratum, limit in limits.collect()}  # one row per encoding and length band
+    return {stratum: limit for stratum, limit in limits.collect()}  # one row per stratum
 
 
 def _listed(spans: Column) -> Column:
