@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riffle.llm import (
     decontamination,
+    infilling,
     line_dedup,
     mixing,
     page_text,
@@ -134,6 +135,24 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_text.extract_text(load(spark, tables_dir, "pages"))
 
 
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, parts and checksums.
+
+    ``restored_sha256`` is of the text rebuilt from the example alone.
+    """
+    made = infilling.fill_in_middle(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return made.select(
+        "row.doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its lines that nearly repeat an earlier line of the collection."""
     lines = line_dedup.repeated_lines(load(spark, tables_dir, "documents"))
