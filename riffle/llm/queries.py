@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riffle.llm import (
     decontamination,
     infilling,
+    licenses,
     line_dedup,
     mixing,
     page_text,
@@ -153,6 +154,31 @@ def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Licence names whose places are counted for every document.
+COUNTED_NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, and where it names the most common ones."""
+    scanned = licenses.scan_licenses(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    counted = F.filter("places", lambda p: p["phrase"].isin(list(COUNTED_NAMES)) & (p["kind"] != "tag"))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scanned.withColumn("counted", counted).select(
+        "row.doc_id",
+        "n_words",
+        F.size("counted").cast("long").alias("n_base"),
+        F.array_min("counted.word").alias("first_word"),
+        F.array_max("counted.word").alias("last_word"),
+        joined(F.flatten("counted.labels")).alias("base_labels"),
+        joined(F.col("labels")).alias("labels"),
+        "score",
+        "terms",
+    )
+
+
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its lines that nearly repeat an earlier line of the collection."""
     lines = line_dedup.repeated_lines(load(spark, tables_dir, "documents"))
