@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riffle.llm import (
     decontamination,
+    divergence,
     infilling,
     licenses,
     line_dedup,
@@ -179,6 +180,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.source_divergence(load(spark, tables_dir, "documents"))
+
+
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its lines that nearly repeat an earlier line of the collection."""
     lines = line_dedup.repeated_lines(load(spark, tables_dir, "documents"))
