@@ -290,7 +290,7 @@ def staged_csv_round_trip(spark: SparkSession, tables_dir: str, folder: str | No
 def clean_inputs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write cleaned copies of users, tracks and plays; rows in and kept per dataset."""
     target = out_root or fresh_dir(spark, "clean")
-    _, summary = daily.clean_inputs(spark, _raw_tables(spark, tables_dir), target)
+    _, summary = daily.clean_inputs(spark, _raw_tables(spark, tables_dir), lambda name: f"{target}/{name}")
     return summary
 
 

@@ -61,6 +61,12 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/riffle-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path`` and the path as its object, for listing and small files."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), found
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python's own file functions can use the path."""
     if path.startswith("file://"):

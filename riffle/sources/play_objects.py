@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.functions.names import normalise_name_col
@@ -87,11 +87,21 @@ def with_records(objects: DataFrame, content_col: str = "content") -> DataFrame:
 
 
 def parse_play_objects(
-    objects: DataFrame, keep: Sequence[str] = ("path",), columns: Sequence[str] = PLAY_LOG_COLUMNS
+    objects: DataFrame,
+    keep: Sequence[str] = ("path",),
+    columns: Sequence[str] = PLAY_LOG_COLUMNS,
+    named: Observation | None = None,
 ) -> DataFrame:
     """One row per data record of every object: ``keep`` columns, ``line_no``
-    (1 for the first record after the header) and ``columns`` as text."""
-    parsed = with_records(objects).select(*keep, "header", F.posexplode("records").alias("pos", "record"))
+    (1 for the first record after the header) and ``columns`` as text.
+
+    ``named`` learns, when the rows are first computed, for each of ``columns``
+    whether any header names it; files without data records count too.
+    """
+    records = with_records(objects)
+    if named is not None:
+        records = records.observe(named, *[F.max(F.array_contains("header", c)).alias(c) for c in columns])
+    parsed = records.select(*keep, "header", F.posexplode("records").alias("pos", "record"))
     fields = record_fields(F.col("record"))
     return parsed.where(F.col("pos") > 0).select(
         *keep,
