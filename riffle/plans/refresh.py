@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 
 from riffle.operators import catalogue, kpis, plays
 from riffle.sources import staging
-from riffle.streaming.ingest import ingest_available, play_file_stream, read_play_log
+from riffle.sources.kept_tables import Change, KeptTables
+from riffle.streaming.ingest import ingest_available, read_play_log, take_new_files
+from riffle.streaming.listener_counts import add_listeners, count_listeners
 
-_HOURLY_COUNTS = "hour int, track_id bigint, user_id bigint, n bigint, gid bigint"
+HOURLY_KPIS = (
+    "refresh_date date, hour int, unique_listeners bigint, top_artist_per_hour string, track_diversity_index double"
+)
 
 
 def _path(root: str, *parts: str) -> str:
@@ -51,34 +55,27 @@ def refresh_hourly(
 ) -> DataFrame:
     """Refresh the hourly KPIs at the cost of the new play files; the KPIs of all refreshes.
 
-    New files are parsed once and reduced to plays per hour and track and per
-    hour and listener. These counts are kept, one folder for each micro-batch, and
-    the KPIs come from the kept counts alone. A batch that is run again after a
-    stop replaces its own folder, and a repeated refresh its own date.
+    New files are parsed once and reduced to plays per hour and track and to the
+    listeners of each hour. The KPIs come from these counts, which are kept for the
+    next refresh; what a refresh costs does not grow with the number of past ones.
+    Counts and KPIs change in one step. A second refresh on one date replaces its KPIs.
     """
-    counts_path = _path(state_root, "hourly_counts")
-
-    def keep_counts(batch: DataFrame, batch_id: int) -> None:
-        kpis.bucket_counts(plays.valid_plays(batch)).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
-
-    # An empty part, so that the counts can be read before the first play file.
-    spark.createDataFrame([], _HOURLY_COUNTS).write.mode("overwrite").parquet(f"{counts_path}/batch=-1")
-    query = (
-        play_file_stream(spark, objects_root)
-        .writeStream.foreachBatch(keep_counts)
-        .option("checkpointLocation", _path(state_root, "_checkpoints", "hourly"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    kept = spark.read.schema(_HOURLY_COUNTS).parquet(counts_path)
-    counts = kept.groupBy("hour", "track_id", "user_id", "gid").agg(F.sum("n").alias("n"))
-    current = kpis.hourly_kpis_of_counts(counts, catalogue.clean_tracks(tracks))
-    history = _path(state_root, "hourly_kpis_by_refresh")
-    staging.write_by_date(current.withColumn("refresh_date", F.lit(refresh_date)), history, "refresh_date")
-    columns = ["refresh_date", *current.columns]
-    return spark.read.schema(f"{_ddl(current)}, refresh_date date").parquet(history).select(*columns)
-
-
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    kept = KeptTables(spark, state_root)
+    clean = catalogue.clean_tracks(tracks)
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour", "track_id").agg(F.sum("n").alias("n"))
+
+    def take(batch: DataFrame, change: Change) -> None:
+        counts = change.scratch(kpis.bucket_counts(plays.valid_plays(batch)))
+        change.add("track_plays", counts.where("gid = 1").select("hour", "track_id", "n"), sums)
+        add_listeners(kept, change, counts.where("gid = 2").select("hour", "user_id"), "hour")
+        of_tracks = sums(change.read("track_plays", "hour int, track_id bigint, n bigint")).select(
+            "*", F.lit(None).cast("bigint").alias("user_id"), F.lit(1).alias("gid")
+        )
+        current = kpis.hourly_kpis_of_counts(of_tracks, clean).drop("unique_listeners")
+        current = current.join(count_listeners(change, "hour", "int"), "hour")
+        change.put("hourly_kpis", current.withColumn("refresh_date", F.lit(refresh_date)), "refresh_date")
+
+    take_new_files(spark, objects_root, kept, take)
+    return kept.read("hourly_kpis", HOURLY_KPIS)

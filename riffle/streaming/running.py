@@ -1,99 +1,51 @@
 """Running KPIs kept current as play files stream in.
 
-Each running table is the result of one streaming query over the play-file
-stream (see :mod:`riffle.streaming.ingest`), with its state in a checkpoint
-so that a stop and restart neither loses nor double counts a file:
-
-* counts per small key (plays per hour, per genre, missing values) are a
-  streaming aggregate in complete mode; every micro-batch rewrites the
-  result table with the full, current totals, so replaying a batch after a
-  failure writes the same table;
-* exact distinct listeners cannot be a streaming aggregate, so the stream
-  of (key, user) pairs is deduplicated in the state store
-  (``dropDuplicates``) and each pair is appended once, exactly once, to a
-  Parquet table; the distinct count is then a plain count of that table.
-
-The state of the deduplication grows with the distinct (key, user) pairs,
-at most 24 times the listeners for hours.
+One query per KPI table takes each file once. What a batch adds to plays and to
+distinct listeners shows in one step (:mod:`riffle.sources.kept_tables`), so both
+always cover the same files, whenever the query stops and starts again. Plays are
+a small table of counts, listeners bitmaps that merge
+(:mod:`riffle.streaming.listener_counts`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riffle.functions.text import is_missing
 from riffle.operators.plays import valid_plays
+from riffle.sources.kept_tables import Change, KeptTables
 from riffle.sources.play_objects import PLAY_LOG_COLUMNS
-from riffle.streaming.ingest import play_file_stream
+from riffle.streaming.ingest import play_file_stream, take_new_files
+from riffle.streaming.listener_counts import add_listeners, count_listeners
 
 
-@dataclass(frozen=True)
-class RunningPaths:
-    """Folders of one running KPI: result tables and query checkpoints."""
-
-    root: str
-
-    def table(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/_checkpoints/{name}"
-
-
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def start_totals(
-    stream: DataFrame, keys: Sequence[str], paths: RunningPaths, name: str, available_now: bool = True
-) -> StreamingQuery:
-    """Row counts per ``keys`` as a complete-mode aggregate, table rewritten each batch."""
-    agg = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("plays"))
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", paths.checkpoint(name))
-        .foreachBatch(_overwrite_each_batch(paths.table(name)))
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
-def start_distinct_pairs(
-    stream: DataFrame, keys: Sequence[str], paths: RunningPaths, name: str, available_now: bool = True
-) -> StreamingQuery:
-    """Append each distinct combination of ``keys`` once to a Parquet table."""
-    pairs = stream.select(*keys).dropDuplicates(list(keys))
-    writer = (
-        pairs.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", paths.checkpoint(name))
-        .option("path", paths.table(name))
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
+def _plays_and_listeners(
+    spark: SparkSession,
+    source_root: str,
+    state_root: str,
+    key: str,
+    key_type: str,
+    user_plays: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    """Take in new play files; the current plays and distinct listeners per ``key``.
 
-def _await(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    ``user_plays`` turns valid plays into the plays ``n`` of each key and user.
+    """
+    kept = KeptTables(spark, state_root)
+    schema = f"{key} {key_type}, plays bigint"
 
+    def take(batch: DataFrame, change: Change) -> None:
+        new = change.scratch(user_plays(valid_plays(batch)))
+        both = kept.read("plays", schema).unionByName(new.select(key, F.col("n").alias("plays")))
+        change.put("plays", both.groupBy(key).agg(F.sum("plays").alias("plays")))
+        add_listeners(kept, change, new, key)
 
-def _plays_and_listeners(spark: SparkSession, paths: RunningPaths, key: str) -> DataFrame:
-    plays = spark.read.parquet(paths.table("plays"))
-    listeners = (
-        spark.read.parquet(paths.table("listeners"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("unique_listeners"))
-    )
-    return plays.join(listeners, key).select(key, F.col("plays").cast("bigint").alias("plays"), "unique_listeners")
+    take_new_files(spark, source_root, kept, take, max_files_per_trigger=max_files_per_trigger)
+    return kept.read("plays", schema).join(count_listeners(kept, key, key_type), key)
 
 
 def run_hourly_listeners(
@@ -101,15 +53,11 @@ def run_hourly_listeners(
 ) -> DataFrame:
     """Take the new play files, update plays and exact distinct listeners
     per hour of day, and return the current table."""
-    paths = RunningPaths(state_root)
-    valid = valid_plays(play_file_stream(spark, source_root, max_files_per_trigger))
-    _await(
-        [
-            start_totals(valid, ["hour"], paths, "plays"),
-            start_distinct_pairs(valid, ["hour", "user_id"], paths, "listeners"),
-        ]
-    )
-    return _plays_and_listeners(spark, paths, "hour")
+
+    def user_plays(valid: DataFrame) -> DataFrame:
+        return valid.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
+
+    return _plays_and_listeners(spark, source_root, state_root, "hour", "int", user_plays, max_files_per_trigger)
 
 
 def run_genre_plays(
@@ -121,48 +69,37 @@ def run_genre_plays(
 ) -> DataFrame:
     """Valid streamed plays joined to every clean catalogue row (static
     side); running plays and exact distinct listeners per genre."""
-    paths = RunningPaths(state_root)
-    valid = valid_plays(play_file_stream(spark, source_root, max_files_per_trigger))
-    joined = valid.join(clean_tracks.select("track_id", "track_genre"), "track_id")
-    _await(
-        [
-            start_totals(joined, ["track_genre"], paths, "plays"),
-            start_distinct_pairs(joined, ["track_genre", "user_id"], paths, "listeners"),
-        ]
+    genres = clean_tracks.groupBy("track_id", "track_genre").agg(F.count(F.lit(1)).alias("k"))
+
+    def user_plays(valid: DataFrame) -> DataFrame:
+        of_track = valid.groupBy("track_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+        joined = of_track.join(genres, "track_id").withColumn("n", F.col("n") * F.col("k"))
+        return joined.groupBy("track_genre", "user_id").agg(F.sum("n").alias("n"))
+
+    return _plays_and_listeners(
+        spark, source_root, state_root, "track_genre", "string", user_plays, max_files_per_trigger
     )
-    return _plays_and_listeners(spark, paths, "track_genre")
 
 
 def run_missing_values(
     spark: SparkSession, source_root: str, state_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running count of missing values (NULL or token) per play-log column."""
-    paths = RunningPaths(state_root)
-    log = play_file_stream(spark, source_root, max_files_per_trigger)
-    agg = log.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(is_missing(c, text=True)).alias(c) for c in PLAY_LOG_COLUMNS],
-    )
-    query = (
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", paths.checkpoint("missing"))
-        .foreachBatch(_overwrite_each_batch(paths.table("missing")))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await([query])
-    wide = spark.read.parquet(paths.table("missing"))
-    return wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("n_missing"))
-                    for c in PLAY_LOG_COLUMNS
-                ]
-            )
-        ).alias("m"),
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-    ).select("m.column_name", "m.n_missing", "n_rows")
+    kept = KeptTables(spark, state_root)
+    schema = "column_name string, n_missing bigint, n_rows bigint"
+
+    def take(batch: DataFrame, change: Change) -> None:
+        counted = batch.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            *[F.count_if(is_missing(c, text=True)).alias(c) for c in PLAY_LOG_COLUMNS],
+        )
+        of_column = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing")) for c in PLAY_LOG_COLUMNS]
+        new = counted.select(F.inline(F.array(*of_column)), "n_rows")
+        both = kept.read("missing", schema).unionByName(new).groupBy("column_name")
+        change.put("missing", both.agg(F.sum("n_missing").alias("n_missing"), F.sum("n_rows").alias("n_rows")))
+
+    take_new_files(spark, source_root, kept, take, max_files_per_trigger=max_files_per_trigger)
+    return kept.read("missing", schema)
 
 
 def run_event_time_daily_plays(
@@ -183,7 +120,7 @@ def run_event_time_daily_plays(
     wrong date does not close the days in between; it is still counted under
     its own date.
     """
-    paths = RunningPaths(state_root)
+    table = f"{state_root.rstrip('/')}/daily"
     log = play_file_stream(spark, source_root, max_files_per_trigger, keep=("path", "modified"))
     valid = valid_plays(log, keep=("modified",))
     # The watermark needs a zoned timestamp: the day's local midnight.
@@ -198,11 +135,11 @@ def run_event_time_daily_plays(
     query = (
         counts.writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", paths.checkpoint("daily"))
-        .option("path", paths.table("daily"))
+        .option("checkpointLocation", f"{state_root.rstrip('/')}/_checkpoints/daily")
+        .option("path", table)
         .trigger(availableNow=True)
         .start()
     )
-    _await([query])
-    daily = spark.read.parquet(paths.table("daily"))
+    query.awaitTermination()
+    daily = spark.read.parquet(table)
     return daily.groupBy("listen_date").agg(F.sum("plays").cast("bigint").alias("plays"))
