@@ -6,7 +6,8 @@ expressions, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,6 +87,38 @@ def listen_ts(c: str | Column) -> Column:
     return F.when(col.rlike(LISTEN_TIME), col.try_cast("timestamp_ntz"))
 
 
+#: Parts of a written time: their letter in a format, and how many digits they have.
+_TIME_PARTS = {"Y": 4, "m": 2, "d": 2, "H": 2, "M": 2, "S": 2}
+
+
+def time_written_as(form: str) -> Callable[[str | Column], Column]:
+    """A strict, zone-free parser for times written in one form, such as ``%d/%m/%Y %H:%M``.
+
+    ``%Y`` stands for four digits and ``%m %d %H %M %S`` for two each; every other
+    character stands for itself. A time without hour, minute or second has 0 there.
+    The whole text has to fit and name a real time, else the result is NULL.
+    """
+    letters = re.findall("%(.)", form)
+    if set(letters) - set(_TIME_PARTS) or len(set(letters)) < len(letters) or not {"Y", "m", "d"} <= set(letters):
+        raise ValueError(f"not a form of a date or time: {form!r}")
+    shape = "".join(
+        f"([0-9]{{{_TIME_PARTS[part[1]]}}})" if part[0] == "%" else re.escape(part) for part in re.findall("%.|[^%]", form)
+    )
+
+    def parse(c: str | Column) -> Column:
+        col = _col(c)
+
+        def part(letter: str) -> Column:
+            if letter not in letters:
+                return F.lit("00")
+            return F.regexp_extract(col, rf"\A{shape}\z", letters.index(letter) + 1)
+
+        text = F.format_string("%s-%s-%s %s:%s:%s", *map(part, _TIME_PARTS))
+        return F.when(col.rlike(rf"\A{shape}\z"), text.try_cast("timestamp_ntz"))
+
+    return parse
+
+
 def decimal_value(c: str | Column) -> Column:
     """Lenient number read: white space trimmed, plain decimal syntax only, so
     'NaN', 'inf', '-' and '1d' give NULL; a value beyond double range gives NULL."""

@@ -8,9 +8,9 @@ zone and are never shifted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffle.functions.text import digit_id, is_digits, is_missing, listen_ts
@@ -52,6 +52,39 @@ def valid_plays(
     ).withColumn("hour", F.hour("listen_ts"))
 
 
+class UnreadableTimeError(ValueError):
+    """Raised when a play has a listen time that no accepted form fits."""
+
+
+def plays_by_time_format(
+    plays: DataFrame, forms: Sequence[Callable[[str], Column]] = (listen_ts,), strict: bool = False
+) -> DataFrame:
+    """The valid plays when listen times may be written in several forms.
+
+    ``forms`` are parsers, such as :func:`riffle.functions.text.listen_ts` and those
+    that :func:`riffle.functions.text.time_written_as` makes. The first that can read a
+    time wins, and ``format_no`` tells which it was, from 1. Repeats are kept.
+
+    With ``strict``, a listen time that is given (neither NULL nor a missing-value
+    token) but fits no form raises :class:`UnreadableTimeError` before any row is returned.
+    """
+    time = F.col("listen_time")
+    read = [F.struct(parse("listen_time").alias("listen_ts"), F.lit(i).alias("format_no")) for i, parse in enumerate(forms, 1)]
+    first = F.coalesce(*[F.when(r["listen_ts"].isNotNull(), r) for r in read])
+    if strict:
+        unreadable = plays.where(~is_missing(time, text=True) & first.isNull()).select("listen_time").take(5)
+        if unreadable:
+            raise UnreadableTimeError(f"listen times in no accepted form, such as {[r[0] for r in unreadable]}")
+    parsed = F.struct(digit_id("user_id").alias("user_id"), digit_id("track_id").alias("track_id"), first.alias("time"))
+    # The one-row generator keeps the filter from parsing every row twice.
+    typed = plays.select(F.inline(F.array(parsed))).where(
+        F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col("time").isNotNull()
+    )
+    return typed.select(
+        "user_id", "track_id", "time.listen_ts", F.hour("time.listen_ts").alias("hour"), "time.format_no"
+    )
+
+
 def play_row_flags(plays: DataFrame) -> DataFrame:
     """Every raw play row with the checks it fails; no flag set means valid."""
     missing = None

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffle.functions.text import is_missing
+from riffle.functions.text import is_missing, listen_ts, time_written_as
 from riffle.operators import approx, catalogue, cleaning, conform, files, kpis, listeners, plays, quality
-from riffle.plans import daily
+from riffle.plans import csv_hop, daily
 from riffle.session import fresh_dir
 from riffle.sources import play_objects, staging, tables
 
@@ -72,6 +72,12 @@ def valid_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.write_parquet(_valid(spark, tables_dir), fresh_dir(spark, "valid-plays"))
 
 
+def explicit_time_formats(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Valid plays, with those whose time is written day first, such as ``05/03/2025 14:22``."""
+    forms = (listen_ts, time_written_as("%d/%m/%Y %H:%M"))
+    return plays.plays_by_time_format(tables.plays(spark, tables_dir), forms, strict)
+
+
 def play_row_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays.play_row_flags(tables.plays(spark, tables_dir))
 
@@ -287,6 +293,11 @@ def staged_csv_round_trip(spark: SparkSession, tables_dir: str, folder: str | No
     return staging.csv_round_trip(spark, tables.plays(spark, tables_dir), target)
 
 
+def csv_hop_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Per column of users, tracks and plays: its type and missing values before and after a CSV hop."""
+    return csv_hop.hop_changes(_raw_tables(spark, tables_dir), root or fresh_dir(spark, "csv-hop"))
+
+
 def clean_inputs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write cleaned copies of users, tracks and plays; rows in and kept per dataset."""
     target = out_root or fresh_dir(spark, "clean")
