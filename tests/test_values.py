@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riffle.functions import NULL_TOKENS, decimal_value, digit_id, listen_ts, normalised_names
-from riffle.operators import cleaning
+from riffle.operators import cleaning, quality
 
 
 def _one(spark, values, expr):
@@ -86,3 +86,13 @@ def test_ddl_style_catalogue_names_map_to_kpi_names(spark):
     clash = spark.createDataFrame([("a", "b")], "genre string, track_genre string")
     with pytest.raises(ValueError):
         cleaning.rename_columns(clash)
+
+
+def test_duplicate_count_tells_shifted_and_missing_values_apart(spark):
+    rows = [("a", None, 1), (None, "a", 1), ("a", "", 1), ("ab", "c", 1), ("a", "bc", 1), ("NA", "a", 1), ("a", None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, n int")
+    # ('a', NULL, 1) and ('a', '', 1) are alike once tokens are NULL, and so are (NULL, 'a', 1) and ('NA', 'a', 1).
+    assert quality.duplicate_count(df, "t").first().n == 2
+    report = {(r.check_name, r.column_name): r.n for r in quality.quality_report({"t": df}).collect()}
+    assert report["duplicate_rows", None] == 2 and report["missing_values", "y"] == 3
+    assert quality.duplicate_count(df.limit(0), "t").first().n == 0
