@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.05
@@ -140,6 +141,7 @@ def find_leaks(
     """
     d = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     id_type, item_type = d.schema["doc"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
+    item_arrow = to_arrow_type(benchmark.schema[item_col].dataType)
     found = docs.sparkSession.createDataFrame([], f"doc {id_type}, item {item_type}, edits int")
     for items in _passes(benchmark, item_col, "text"):
         shared = docs.sparkSession.sparkContext.broadcast(items)
@@ -151,7 +153,7 @@ def find_leaks(
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array([i for i, _ in rows], pa.int64())),
-                        pa.array([item for _, (item, _) in rows]).cast(_arrow_type(items)),
+                        pa.array([item for _, (item, _) in rows], item_arrow),
                         pa.array([edits for _, (_, edits) in rows], pa.int32()),
                     ],
                     ["doc", "item", "edits"],
@@ -161,10 +163,6 @@ def find_leaks(
     return found.toDF(id_col, item_col, "edits")
 
 
-def _arrow_type(items: list[tuple[object, str]]) -> pa.DataType:
-    return pa.array([item for item, _ in items]).type
-
-
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with their columns unchanged.
 

@@ -200,15 +200,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; the other lines stay as they are.
 
-    A document keeps its row even if no line is left. Rows without an id are unchanged.
+    Rows are told apart by their place, so those that share an id, or have none,
+    each keep their own lines. A row stays even if none of its lines does.
     """
+    key = F.struct(
+        F.col(id_col).isNotNull().alias("known"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("place")
+    )
+    rows = stored(docs.select(F.struct("*").alias("row"), key.alias("key")), "keyed-rows")
     gone = (
-        repeated_lines(docs, id_col, text_col)
+        repeated_lines(rows.select("key", F.col("row")[text_col].alias("text")), "key")
         .where("repeated")
-        .groupBy(F.col(id_col).alias("gone_id"))
-        .agg(F.collect_set("line_no").alias("gone_lines"))
+        .groupBy(F.col("key.place").alias("place"))
+        .agg(F.collect_set("line_no").alias("lines"))
     )
-    kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("gone_lines", i))
-    text = F.when(F.col("gone_lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    return docs.join(gone, F.col(id_col) == F.col("gone_id"), "left").select(*columns)
+    text = F.col("row")[text_col]
+    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("lines", i))
+    text = F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    columns = [(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]
+    return rows.join(gone, F.col("key.place") == F.col("place"), "left").select(*columns)

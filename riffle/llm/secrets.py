@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffle.llm.store import stored
-from riffle.llm.text import let
+from riffle.llm.text import let, running
 
 #: Kinds of span in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -62,11 +62,7 @@ def _matches(text: Column, pattern: str) -> Column:
     """
 
     def located(parts: Column) -> Column:
-        ends = F.aggregate(
-            parts["whole"],
-            F.array().cast("array<int>"),
-            lambda done, whole: F.array_append(done, F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + F.length(whole)),
-        )
+        ends = running(F.transform(parts["whole"], F.length), F.lit(0), lambda total, n: total + n)
         return let(
             F.struct(ends.alias("ends"), parts.alias("parts")),
             lambda x: F.transform(
@@ -172,6 +168,27 @@ def _cleared_below(found: DataFrame, rate: float) -> dict[str, float]:
     return {stratum: limit for stratum, limit in limits.collect()}  # one row per stratum
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that touch none of ``others``, which may overlap one another; the spans may not.
+
+    A span is touched when another that starts before its end reaches past its start.
+    So each span is put where it ends among the starts of the others, and compared
+    with the furthest end up to there.
+    """
+
+    def event(at: str, is_other: bool) -> Callable[[Column], Column]:
+        return lambda s: F.struct(s[at].alias("at"), F.lit(is_other).alias("other"), s.alias("span"))
+
+    def free(events: Column) -> Column:
+        ends = F.transform(events, lambda e: F.when(e["other"], e["span"]["end"]).otherwise(0))
+        reach = running(ends, F.lit(0), F.greatest)
+        alone = let(reach, lambda r: F.filter(events, lambda e, i: ~e["other"] & (F.get(r, i) <= e["span"]["start"])))
+        return F.transform(alone, lambda e: e["span"])
+
+    events = F.concat(F.transform(spans, event("end", False)), F.transform(others, event("start", True)))
+    return let(F.sort_array(events), free)
+
+
 def _listed(spans: Column) -> Column:
     names = F.array(*[F.lit(k) for k in KINDS])
     return F.array_join(
@@ -201,11 +218,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         by_stratum = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in limits.items()))
 
     def is_random(c: Column) -> Column:
-        cleared = c["p"] <= (F.coalesce(F.try_element_at(by_stratum, c["stratum"]), F.lit(0.0)) if limits else limit)
-        touches = F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-        return ~cleared & ~touches
+        return c["p"] > (F.coalesce(F.try_element_at(by_stratum, c["stratum"]), F.lit(0.0)) if limits else limit)
 
-    return found.select(id_col, "base", _as_spans(F.filter("candidates", is_random), "random").alias("random"))
+    random = _as_spans(F.filter("candidates", is_random), "random")
+    return found.select(id_col, "base", _apart(random, F.col("base")).alias("random"))
 
 
 def listed_spans(found: DataFrame) -> tuple[Column, Column]:

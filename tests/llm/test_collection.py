@@ -83,6 +83,39 @@ def test_later_lines_go(spark):
     assert kept == {1: f"{line}\nfirst only", 2: "new\n", 3: None}
 
 
+def test_repeated_lines_equal_comparing_all(spark):
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(60)]
+    known = [[draw.choice(words) for _ in range(draw.choice([1, 3, 9, 10, 30]))] for _ in range(25)]
+    docs = []
+    for i in range(60):
+        lines = []
+        for _ in range(draw.randint(0, 6)):
+            line = list(draw.choice(known))
+            for _ in range(draw.choice([0, 0, 1, 2])):
+                line[draw.randrange(len(line))] = draw.choice(words)
+            lines.append(draw.choice([" ".join(line), " ".join(line).upper(), ""]))
+        docs.append((i, "\n".join(lines)))
+    earlier, want = [], {}
+    for i, text in docs:
+        for k, line in enumerate(text.split("\n")):
+            if one := set(line.lower().split()):
+                want[i, k] = any(5 * len(one & other) >= 4 * len(one | other) for other in earlier)
+                earlier.append(one)
+    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {(r.doc_id, r.line_no): r.repeated for r in found.collect()} == want
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    line = "the same ten words stand here in this very line"
+    rows = [(1, line, 5), (2, f"{line}\nonly here", 6), (2, "a line of its own\nand another", 7), (None, "no id", 8), (3, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_id int")
+    kept = line_dedup.drop_repeated_lines(docs)
+    assert kept.columns == docs.columns
+    assert {r.gone_id: r.text for r in kept.collect()} == {5: line, 6: "only here", 7: rows[2][1], 8: "no id", 9: None}
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_mixture_meets_its_targets(spark, scratch):
     draw = random.Random(2)
     rows = [(i, "w " * draw.randint(0, 30), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
