@@ -241,6 +241,12 @@ def _can_link(n: str, m: str) -> Column:
     return (_WHOLE * small >= _PART * large) & (large > LARGEST_SMALL)
 
 
+def _near_enough() -> Column:
+    """Whether sketches allow a link of the sets with ``n``, ``sketch`` and ``m``, ``other_sketch``."""
+    unlike = sum(F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i))) for i in range(16))
+    return (_WHOLE + _PART) * unlike <= (_WHOLE - _PART) * (F.col("n") + F.col("m"))
+
+
 def _open_lists(listed: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """The lists that hold several components: each entry with its sketch and component
     ``own``, the list's ``length`` and the component of most sets in it, ``main``."""
@@ -273,12 +279,10 @@ def _across(lists: DataFrame, members: int | None) -> DataFrame:
         F.col("own").alias("other_own"),
         F.col("sketch").alias("other_sketch"),
     )
-    unlike = sum(F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i))) for i in range(16))
-    near_enough = (_WHOLE + _PART) * unlike <= (_WHOLE - _PART) * (F.col("n") + F.col("m"))
     return (
         lists.where("own <> main")
         .join(others, "key")
-        .where((F.col("own") != F.col("other_own")) & _can_link("n", "m") & near_enough)
+        .where((F.col("own") != F.col("other_own")) & _can_link("n", "m") & _near_enough())
         .select(*_pair("set_id", "other"))
         .distinct()
     )
@@ -314,13 +318,15 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Large sets: compare each with the centres of its lists.
     listed = stored(shared_lists(entries("listed"), "key"), "shingle-lists")
-    known = described.select("set_id", "n").distinct()
+    known = described.where("sketch is not null").select("set_id", "n", "sketch").dropDuplicates(["set_id"])
     near = (
         listed.select("set_id", "n", "centre")
         .where("set_id <> centre")
         .distinct()
-        .join(known.toDF("centre", "m"), "centre")
+        .join(known.toDF("centre", "m", "other_sketch"), "centre")
         .where(_can_link("n", "m"))
+        .join(known.select("set_id", "sketch"), "set_id")
+        .where(_near_enough())
     )
     tried = stored(near.select(*_pair("set_id", "centre")).distinct(), "pairs")
     links = stored(linked_pairs(texts, partial(Shingler, width), tried).union(proven), "links")
@@ -328,7 +334,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Then compare members of different components, where lists still hold some:
     # with a few more members of each list, and with all of them once few sets are left.
-    sketches = described.where("sketch is not null").select("set_id", "sketch").dropDuplicates(["set_id"])
+    sketches = known.select("set_id", "sketch")
     for members in _MORE_CENTRES:
         mixed = _open_lists(listed, groups, sketches)
         total = mixed.agg(F.sum(F.when(F.col("own") != F.col("main"), F.col("length"))), F.count("*")).first()
