@@ -106,16 +106,40 @@ def set_id(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes()))))
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 1,024 buckets whether it holds an odd number of shingles, as 16 integers.
+def parity_sketch(shingles: np.ndarray, buckets: int = 1024) -> np.ndarray:
+    """For each bucket whether it holds an odd number of shingles, as an integer for every 64.
 
     The sketches of two sets differ in at most as many bits as the sets have
     shingles that are not shared, which rules out most pairs without their sets.
     """
-    counts = np.bincount((shingles & np.uint64(1023)).astype(np.int64), minlength=1024)
+    counts = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
     return np.packbits(counts & 1).view(np.int64)
 
 
+def wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch with at least two buckets for each shingle: 3 to 6 % of the set's size."""
+    return parity_sketch(shingles, max(64, 1 << (2 * len(shingles) - 1).bit_length()))
+
+
+def _wide_enough(a: Column, b: Column, total: Column) -> Column:
+    """Whether two wide sketches allow their sets, of ``total`` shingles together, to link.
+
+    The longer one is folded to the length of the other, which joins its buckets.
+    """
+    length = F.least(F.size(a), F.size(b))
+
+    def folded(sketch: Column, i: Column) -> Column:
+        places = F.sequence(i, F.size(sketch) - 1, length)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda x, k: x.bitwiseXOR(F.get(sketch, k)))
+
+    unlike = F.aggregate(
+        F.sequence(F.lit(0), length - 1),
+        F.lit(0),
+        lambda n, i: n + F.bit_count(folded(a, i).bitwiseXOR(folded(b, i))),
+    )
+    return (_WHOLE + _PART) * unlike <= (_WHOLE - _PART) * total
+
+
 def _subset_keys(shingles: np.ndarray) -> list[int]:
     """Keys of the subsets a small set must list for each partner size.
 
@@ -189,14 +213,18 @@ def _described(texts: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
 
 
 def linked_pairs(
-    texts: DataFrame, sets_of: Callable[[], Callable[[pa.Array], Iterator[np.ndarray]]], pairs: DataFrame
+    texts: DataFrame,
+    sets_of: Callable[[], Callable[[pa.Array], Iterator[np.ndarray]]],
+    pairs: DataFrame,
+    large: bool = False,
 ) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of set ids whose sets link.
 
     ``sets_of()`` makes, once per task, the function from a column of texts to their sets.
 
     The sets are made again from the texts, for the documents that a fixed-size
-    bit filter of the wanted ids lets through; the joins below are exact.
+    bit filter of the wanted ids lets through; the joins below are exact. With
+    ``large`` sets, wide sketches meet first, and only sets that these allow to link follow.
     """
     spark = texts.sparkSession
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
@@ -212,7 +240,7 @@ def linked_pairs(
     def wanted_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make, seen, bits = sets_of(), set(), shared.value
         for batch in batches:
-            ids, sets = [], []
+            ids, sets, sketches = [], [], []
             for found in make(batch.column(0)):
                 own = set_id(found)
                 at = own & ((1 << _FILTER_BITS) - 1)
@@ -220,12 +248,21 @@ def linked_pairs(
                     seen.add(own)
                     ids.append(own)
                     sets.append(found.view(np.int64))
+                    sketches.append(wide_sketch(found) if large else None)
+            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"]
+                [pa.array(ids, pa.int64()), pa.array(sets, longs), pa.array(sketches, longs)], ["set_id", "shingles", "wide"]
             )
 
-    made = texts.select("text").mapInArrow(wanted_sets, "set_id long, shingles array<long>")
+    made = texts.select("text").mapInArrow(wanted_sets, "set_id long, shingles array<long>, wide array<long>")
     sets = stored(made.join(wanted.distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    if large:
+        sketches = sets.select("set_id", "wide", F.size("shingles").alias("n"))
+        both = pairs.join(sketches.toDF("a", "wide_a", "n_a"), "a").join(sketches.toDF("b", "wide_b", "n_b"), "b")
+        alike = _wide_enough(F.col("wide_a"), F.col("wide_b"), F.col("n_a") + F.col("n_b"))
+        pairs = stored(both.where(alike).select("a", "b"), "alike-pairs")
+        sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id", "left_semi")
+    sets = sets.select("set_id", "shingles")
     a, b = sets.toDF("a", "shingles_a"), sets.toDF("b", "shingles_b")
     shared_n = F.size(F.array_intersect("shingles_a", "shingles_b"))
     united = F.size("shingles_a") + F.size("shingles_b") - shared_n
@@ -329,7 +366,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(_near_enough())
     )
     tried = stored(near.select(*_pair("set_id", "centre")).distinct(), "pairs")
-    links = stored(linked_pairs(texts, partial(Shingler, width), tried).union(proven), "links")
+    links = stored(linked_pairs(texts, partial(Shingler, width), tried, large=True).union(proven), "links")
     groups = components(links)
 
     # Then compare members of different components, where lists still hold some:
@@ -341,7 +378,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         last = members is None or (total[0] or 0) <= _FEW_PAIRS * total[1]
         more = stored(_across(mixed, None if last else members).join(tried, ["a", "b"], "left_anti"), "pairs")
         if not more.isEmpty():
-            links = stored(links.union(linked_pairs(texts, partial(Shingler, width), more)), "links")
+            links = stored(links.union(linked_pairs(texts, partial(Shingler, width), more, large=True)), "links")
             groups = components(links)
             tried = tried.union(more)
         if last:
