@@ -83,3 +83,21 @@ def genre_fanout(valid: DataFrame, clean: DataFrame) -> DataFrame:
         "plays",
         (F.col("plays") * (F.col("catalogue_rows") - 1)).alias("extra_rows"),
     )
+
+
+def merged_catalogue(tracks: DataFrame) -> DataFrame:
+    """One row per track: repeated and half-filled listings merged, all genres kept.
+
+    Each column takes the value on most of the track's distinct rows; ties go to the
+    lowest text or the highest number. Incomplete rows take part. ``conflicts`` counts the
+    columns for which the rows disagree. Joining plays to the result never adds rows.
+    """
+    rows = with_popularity(replace_null_tokens(tracks).distinct())
+    texts, numbers = ["title", "artists", "album_name"], ["duration_ms", "popularity_value"]
+    chosen = [F.mode(c, deterministic=True).alias(c) for c in texts]
+    # The deterministic mode prefers the lowest value, so numbers are turned around.
+    chosen += [(-F.mode(-F.col(c), deterministic=True)).alias(c) for c in numbers]
+    differs = [F.coalesce(F.min(c) != F.max(c), F.lit(False)).cast("int") for c in texts + numbers]
+    return rows.groupBy("track_id").agg(
+        *chosen, F.array_sort(F.collect_set("track_genre")).alias("genres"), sum(differs[1:], differs[0]).alias("conflicts")
+    )

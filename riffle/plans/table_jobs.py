@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.functions.text import is_missing, listen_ts, time_written_as
-from riffle.operators import approx, catalogue, cleaning, conform, files, kpis, listeners, plays, quality
+from riffle.operators import (
+    approx,
+    catalogue,
+    cleaning,
+    conform,
+    files,
+    kpis,
+    listeners,
+    payouts,
+    playback,
+    plays,
+    quality,
+)
 from riffle.plans import csv_hop, daily
 from riffle.session import fresh_dir
 from riffle.sources import play_objects, staging, tables
@@ -326,3 +338,28 @@ def signup_cohort_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.genre_label_variants(_valid(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def next_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tracks that listeners most often play after each track."""
+    return playback.next_tracks(_valid(spark, tables_dir))
+
+
+def track_listened_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each track is heard before listeners go on to another play."""
+    return playback.track_listened_time(_valid(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def track_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten tracks for each listener that they have not played yet."""
+    return playback.track_recommendations(_valid(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def artist_payout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's share of every month's payout pool, by plays and by listeners."""
+    return payouts.artist_payout_shares(_valid(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def merged_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue with one row per track."""
+    return catalogue.merged_catalogue(tables.tracks(spark, tables_dir))

@@ -36,7 +36,8 @@ def numbered(ids: DataFrame, first: int) -> DataFrame:
     )
 
 
-def _merged(bitmaps: DataFrame, key: str) -> DataFrame:
+def merged_listeners(bitmaps: DataFrame, key: str) -> DataFrame:
+    """One bitmap per key and bucket, of the users in any of its ``bitmaps``."""
     return bitmaps.groupBy(key, "bucket").agg(F.bitmap_or_agg("listeners").alias("listeners"))
 
 
@@ -50,10 +51,10 @@ def add_listeners(tables: KeptTables, change: Change, pairs: DataFrame, key: str
     )
     # All bits of a bucket meet before they become a bitmap, else every task would make one for each.
     bitmaps = bit.repartition(key, "bucket").groupBy(key, "bucket").agg(F.bitmap_construct_agg("bit").alias("listeners"))
-    change.add("listeners", bitmaps, lambda parts: _merged(parts, key))
+    change.add("listeners", bitmaps, lambda parts: merged_listeners(parts, key))
 
 
 def count_listeners(tables: KeptTables | Change, key: str, key_type: str) -> DataFrame:
     """``unique_listeners`` per key over all batches taken in."""
     bitmaps = tables.read("listeners", f"{key} {key_type}, bucket bigint, listeners binary")
-    return _merged(bitmaps, key).groupBy(key).agg(F.sum(F.bitmap_count("listeners")).alias("unique_listeners"))
+    return merged_listeners(bitmaps, key).groupBy(key).agg(F.sum(F.bitmap_count("listeners")).alias("unique_listeners"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
-from riffle.plans import deliveries
+from riffle.plans import deliveries, reach
 
 DAY = datetime.date(2025, 3, 5)
 
@@ -68,3 +68,26 @@ def test_a_batch_that_runs_again_counts_once(spark, scratch):
     for name in os.listdir(f"{state}/checkpoint/commits"):
         os.remove(f"{state}/checkpoint/commits/{name}")
     assert _log(deliveries.merge_deliveries(spark, source, state)) == want
+
+
+def test_reach_counts_a_listener_once_in_each_period(spark, scratch):
+    source, state = f"{scratch}/source", f"{scratch}/state"
+    clean = spark.createDataFrame([(7, "rock"), (7, "pop"), (8, "pop"), (8, "pop")], "track_id long, track_genre string")
+
+    def report():
+        found = reach.refresh_reach(spark, source, state, clean).collect()
+        return {(r.period, str(r.period_start), r.track_genre): r.unique_listeners for r in found}
+
+    _deliver(source, "one.csv", 1, "1,7,2025-03-03 10:00:00", "1,8,2025-03-04 10:00:00", "2,9,2025-03-04 10:00:00")
+    first = report()
+    assert first["week", "2025-03-03", "pop"] == first["month", "2025-03-01", "rock"] == 1
+    assert first["day", "2025-03-04", None] == first["week", "2025-03-03", None] == 2
+    _deliver(source, "late.csv", 2, "2,7,2025-03-02 23:59:59", "1,7,2025-03-03 10:00:00", "3,8,2025-03-04 10:00:00")
+    changed = {
+        ("day", "2025-03-02", "rock"): 1, ("day", "2025-03-02", "pop"): 1, ("day", "2025-03-02", None): 1,
+        ("week", "2025-02-24", "rock"): 1, ("week", "2025-02-24", "pop"): 1, ("week", "2025-02-24", None): 1,
+        ("day", "2025-03-04", "pop"): 2, ("day", "2025-03-04", None): 3, ("week", "2025-03-03", "pop"): 2,
+        ("week", "2025-03-03", None): 3, ("month", "2025-03-01", "rock"): 2, ("month", "2025-03-01", "pop"): 3,
+        ("month", "2025-03-01", None): 3,
+    }
+    assert report() == first | changed == report()
