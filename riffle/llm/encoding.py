@@ -13,9 +13,13 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Characters that Python and the vocabulary's pattern do not both treat as white space.
 _UNSURE = re.compile("[\x01\x02\x1c-\x1f\x85\u180e\u200b]")
 _OTHER_SPACE = re.compile("[\t\x0b\x0c\r\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -23,7 +27,9 @@ _WORD_WITH_SPACE = re.compile(r"\s*\S+|\s+")
 _LINE_START, _LINE_BREAK = "\x01", "\x02"
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 64
-_CHARS_AT_ONCE = 2_000_000
+_CHARS_AT_ONCE = 4_000_000
+#: A plain word with marks behind it that no contraction starts with.
+_ENDING = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6]+)([.,;:!?#$%&*]+)")
 
 
 def _spans_no_space(config: dict) -> bool:
@@ -62,14 +68,31 @@ class TextEncoder:
             config = json.load(f)
         self.by_word = _spans_no_space(config)
         self.longest_added = max([len(t["content"]) for t in config.get("added_tokens", [])], default=0)
+        self._cuts_marks = not any(re.search("[.,;:!?#$%&*]", t["content"]) for t in config.get("added_tokens", []))
         self._known: dict[str, bytes] = {}
 
     def _pack(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [_as_bytes(e.ids) for e in found]
 
-    def _keys(self, text: str) -> list[str] | None:
-        """The text's words as dictionary keys; None when it has to be encoded whole.
+    def _pack_words(self, keys: list[str]) -> list[bytes]:
+        """Ids of the word that each key stands for.
+
+        The split pattern cuts letters from the marks after them, so ``word,`` and
+        ``word.`` are put together from ``word`` and their marks.
+        """
+        known, split = self._known, self._cuts_marks
+        parts = [_ENDING.fullmatch(k) if split else None for k in keys]
+        whole = {k for k, p in zip(keys, parts) if not p}
+        whole.update(part for p in parts if p for part in (p[1], _LINE_START + p[2]))
+        new = [k for k in whole if k not in known]
+        found = dict(zip(new, self._pack([self._word(k) for k in new]), strict=True))
+        found.update((k, known[k]) for k in whole if k in known)
+        return [found[p[1]] + found[_LINE_START + p[2]] if p else found[k] for k, p in zip(keys, parts)]
+
+    def _marked(self, text: str) -> tuple[str, str] | None:
+        """The text rewritten so that cutting it at a separator gives its words' keys, and
+        that separator; None when it has to be encoded whole.
 
         A plain key stands for the word with one space before it. ``\\x01``
         marks a key to take literally and ``\\x02`` is a line break.
@@ -80,8 +103,8 @@ class TextEncoder:
             "  " in text or "\n\n" in text or " \n" in text or "\n " in text
             or text[:1].isspace() or text[-1:].isspace() or _OTHER_SPACE.search(text)
         ):
-            return [_LINE_START + word for word in _WORD_WITH_SPACE.findall(text)]
-        return (_LINE_START + text.replace("\n", " \x02 \x01")).split(" ")
+            return _LINE_BREAK, _LINE_BREAK.join([_LINE_START + word for word in _WORD_WITH_SPACE.findall(text)])
+        return " ", _LINE_START + text.replace("\n", " \x02 \x01")
 
     @staticmethod
     def _word(key: str) -> str:
@@ -103,21 +126,51 @@ class TextEncoder:
         yield from self._encode_some(waiting)
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
-        keys = [self._keys(t) if t else [] for t in texts]
+        out = [b""] * len(texts)
+        marked: dict[str, list[tuple[int, str]]] = {}
+        for i, text in enumerate(texts):
+            if not text:
+                continue
+            found = self._marked(text)
+            if found is None:
+                out[i] = self._pack([text])[0]
+            else:
+                marked.setdefault(found[0], []).append((i, found[1]))
+        for separator, group in marked.items():
+            places, rewritten = zip(*group)
+            for i, ids in zip(places, self._encode_words(rewritten, separator), strict=True):
+                out[i] = ids
+        return out
+
+    def _encode_words(self, marked: Sequence[str], separator: str) -> Iterator[bytes]:
+        """Ids of texts that ``separator`` cuts into keys. Each distinct key is looked up once."""
+        cut = pc.split_pattern(pa.array(marked, pa.large_string()), separator)
+        words = cut.flatten().dictionary_encode()
+        ids_of = self._remembered(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = np.frombuffer(b"".join(ids_of), "<u4")
+        n = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
+        word = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(n[word])])
+        # Where each id of the texts stands among the ids of the distinct words.
+        place = np.repeat((np.cumsum(n) - n)[word] - ends[:-1], n[word])
+        place += np.arange(ends[-1])
+        encoded = ids.take(place).tobytes()
+        bounds = (4 * ends[np.concatenate([[0], np.cumsum(cut.value_lengths().to_numpy())])]).tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield encoded[start:end]
+
+    def _remembered(self, keys: list[str]) -> list[bytes]:
+        """Ids for distinct keys, most of them known from earlier texts."""
         known = self._known
-        used = set().union(*(k for k in keys if k))
         if len(known) > _REMEMBERED_WORDS:  # keep what these texts need
-            known = self._known = {k: known[k] for k in used if k in known}
-        new = [k for k in used if k not in known]
-        known.update(zip(new, self._pack([self._word(k) for k in new]), strict=True))
-        out = [
-            b"".join(map(known.__getitem__, k)) if k is not None else self._pack([t])[0]
-            for k, t in zip(keys, texts, strict=True)
-        ]
+            known = self._known = {k: known[k] for k in keys if k in known}
+        new = [k for k in keys if k not in known]
+        known.update(zip(new, self._pack_words(new), strict=True))
+        found = [known[k] for k in keys]
         for k in new:
             if len(k) > _LONGEST_REMEMBERED:
                 del known[k]
-        return out
+        return found
 
 
 class _Chunk:

@@ -23,6 +23,13 @@ def _whole(text):
     return np.array(encoder(default_vocabulary()).tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_words_met_with_and_without_marks_keep_their_ids():
+    parts = ["word", "word,", "word.", "word's", "don't.", "Über!?", "naïve...", "a1.", "##", "x#y", "\nword,", "日本."]
+    draw = random.Random(7)
+    texts = [" ".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(300)]
+    assert list(encoder(default_vocabulary()).encode(texts)) == [_whole(t) for t in texts]
+
+
 def test_remembered_words_and_chunks_give_the_whole_encoding():
     enc = encoder(default_vocabulary())
     texts = [*_random_texts(400), "x" * 700 + " y"]
