@@ -82,7 +82,11 @@ def run_genre_plays(
 
 
 def run_missing_values(
-    spark: SparkSession, source_root: str, state_root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_root: str,
+    state_root: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running count of missing values (NULL or token) per play-log column."""
     kept = KeptTables(spark, state_root)
@@ -98,7 +102,14 @@ def run_missing_values(
         both = kept.read("missing", schema).unionByName(new).groupBy("column_name")
         change.put("missing", both.agg(F.sum("n_missing").alias("n_missing"), F.sum("n_rows").alias("n_rows")))
 
-    take_new_files(spark, source_root, kept, take, max_files_per_trigger=max_files_per_trigger)
+    take_new_files(
+        spark,
+        source_root,
+        kept,
+        take,
+        max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
+    )
     return kept.read("missing", schema)
 
 

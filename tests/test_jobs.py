@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riffle.operators import approx, catalogue, kpis, plays, quality
 from riffle.plans import table_jobs
 from riffle.sources import tables
+from riffle.sources.kept_tables import KeptTables
 from riffle.streaming import running
 
 
@@ -57,6 +58,19 @@ def test_running_hourly_listeners_equal_batch_after_restarts(spark, data_root, s
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
+def test_batches_limited_by_bytes_take_many_small_files_at_once(spark, scratch):
+    source, state = f"{scratch}/src", f"{scratch}/state"
+    os.makedirs(source)
+    text = "user_id,track_id,listen_time\n1,,2025-03-01 10:00:00\n"
+    for i in range(30):
+        with open(f"{source}/{i}.csv", "w") as fh:
+            fh.write(text)
+    result = running.run_missing_values(spark, source, state, max_bytes_per_trigger=10 * len(text))
+    assert KeptTables(spark, state).batch == 2  # the third batch
+    counts = {r.column_name: (r.n_missing, r.n_rows) for r in result.collect()}
+    assert counts == {"user_id": (0, 30), "track_id": (30, 30), "listen_time": (0, 30), "device": (30, 30)}
+
+
 def test_approximations_stay_within_their_bounds(spark, data_root):
     d = f"{data_root}/sf0.01"
     valid, clean = plays.valid_plays(tables.plays(spark, d)), catalogue.clean_tracks(tables.tracks(spark, d))
