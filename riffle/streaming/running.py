@@ -30,6 +30,7 @@ def _plays_and_listeners(
     key_type: str,
     user_plays: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None,
+    max_bytes_per_trigger: int | None,
 ) -> DataFrame:
     """Take in new play files; the current plays and distinct listeners per ``key``.
 
@@ -44,12 +45,23 @@ def _plays_and_listeners(
         change.put("plays", both.groupBy(key).agg(F.sum("plays").alias("plays")))
         add_listeners(kept, change, new, key)
 
-    take_new_files(spark, source_root, kept, take, max_files_per_trigger=max_files_per_trigger)
+    take_new_files(
+        spark,
+        source_root,
+        kept,
+        take,
+        max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
+    )
     return kept.read("plays", schema).join(count_listeners(kept, key, key_type), key)
 
 
 def run_hourly_listeners(
-    spark: SparkSession, source_root: str, state_root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_root: str,
+    state_root: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Take the new play files, update plays and exact distinct listeners
     per hour of day, and return the current table."""
@@ -57,7 +69,9 @@ def run_hourly_listeners(
     def user_plays(valid: DataFrame) -> DataFrame:
         return valid.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
 
-    return _plays_and_listeners(spark, source_root, state_root, "hour", "int", user_plays, max_files_per_trigger)
+    return _plays_and_listeners(
+        spark, source_root, state_root, "hour", "int", user_plays, max_files_per_trigger, max_bytes_per_trigger
+    )
 
 
 def run_genre_plays(
@@ -66,6 +80,7 @@ def run_genre_plays(
     state_root: str,
     clean_tracks: DataFrame,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Valid streamed plays joined to every clean catalogue row (static
     side); running plays and exact distinct listeners per genre."""
@@ -77,7 +92,14 @@ def run_genre_plays(
         return joined.groupBy("track_genre", "user_id").agg(F.sum("n").alias("n"))
 
     return _plays_and_listeners(
-        spark, source_root, state_root, "track_genre", "string", user_plays, max_files_per_trigger
+        spark,
+        source_root,
+        state_root,
+        "track_genre",
+        "string",
+        user_plays,
+        max_files_per_trigger,
+        max_bytes_per_trigger,
     )
 
 

@@ -58,19 +58,34 @@ def test_running_hourly_listeners_equal_batch_after_restarts(spark, data_root, s
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
-def test_batches_limited_by_bytes_take_many_small_files_at_once(spark, scratch):
-    source, state = f"{scratch}/src", f"{scratch}/state"
+def _equal_files(source, play, n=30):
+    """Write ``n`` files of one play each; the bytes of ten of them."""
+    text = f"user_id,track_id,listen_time\n{play}\n"
     os.makedirs(source)
-    text = "user_id,track_id,listen_time\n1,,2025-03-01 10:00:00\n"
-    for i in range(30):
+    for i in range(n):
         with open(f"{source}/{i}.csv", "w") as fh:
             fh.write(text)
-    result = running.run_missing_values(spark, source, state, max_bytes_per_trigger=10 * len(text))
+    return 10 * len(text)
+
+
+def test_batches_limited_by_bytes_take_many_small_files_at_once(spark, scratch):
+    source, state = f"{scratch}/src", f"{scratch}/state"
+    limit = _equal_files(source, "1,,2025-03-01 10:00:00")
+    result = running.run_missing_values(spark, source, state, max_bytes_per_trigger=limit)
     assert KeptTables(spark, state).batch == 2  # the third batch
     counts = {r.column_name: (r.n_missing, r.n_rows) for r in result.collect()}
     assert counts == {"user_id": (0, 30), "track_id": (30, 30), "listen_time": (0, 30), "device": (30, 30)}
 
 
+def test_genre_plays_in_batches_limited_by_bytes(spark, scratch):
+    source, state = f"{scratch}/src", f"{scratch}/state"
+    limit = _equal_files(source, "1,7,2025-03-01 10:00:00")
+    clean = spark.createDataFrame([(7, "rock")], "track_id bigint, track_genre string")
+    result = running.run_genre_plays(spark, source, state, clean, max_bytes_per_trigger=limit)
+    assert KeptTables(spark, state).batch == 2
+    assert [(r.track_genre, r.plays, r.unique_listeners) for r in result.collect()] == [("rock", 30, 1)]
+
+
 def test_approximations_stay_within_their_bounds(spark, data_root):
     d = f"{data_root}/sf0.01"
     valid, clean = plays.valid_plays(tables.plays(spark, d)), catalogue.clean_tracks(tables.tracks(spark, d))
