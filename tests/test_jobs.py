@@ -86,6 +86,14 @@ def test_genre_plays_in_batches_limited_by_bytes(spark, scratch):
     assert [(r.track_genre, r.plays, r.unique_listeners) for r in result.collect()] == [("rock", 30, 1)]
 
 
+def test_hourly_listeners_in_batches_limited_by_bytes(spark, scratch):
+    source, state = f"{scratch}/src", f"{scratch}/state"
+    limit = _equal_files(source, "1,7,2025-03-01 10:00:00")
+    result = running.run_hourly_listeners(spark, source, state, max_bytes_per_trigger=limit)
+    assert KeptTables(spark, state).batch == 2
+    assert [(r.hour, r.plays, r.unique_listeners) for r in result.collect()] == [(10, 30, 1)]
+
+
 def test_approximations_stay_within_their_bounds(spark, data_root):
     d = f"{data_root}/sf0.01"
     valid, clean = plays.valid_plays(tables.plays(spark, d)), catalogue.clean_tracks(tables.tracks(spark, d))
