@@ -116,6 +116,19 @@ def test_stream_ingest_takes_each_file_once_across_restarts(spark, scratch):
     assert _sorted(log.collect()) == brute_force_log()
 
 
+def test_ingest_in_batches_limited_by_bytes(spark, scratch):
+    source, state = os.path.join(scratch, "src"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    text = "user_id,track_id,listen_time\n1,2,2025-03-01 10:00:00\n"
+    for i in range(30):
+        with open(f"{source}/{i}.csv", "w") as fh:
+            fh.write(text)
+    ingest.ingest_available(spark, source, f"{state}/log", f"{state}/ck", max_bytes_per_trigger=10 * len(text))
+    assert sorted(f for f in os.listdir(f"{state}/ck/commits") if f.isdigit()) == ["0", "1", "2"]
+    counts = ingest.ingested_file_counts(spark, f"{state}/log").collect()
+    assert len(counts) == 30 and all(r.n_rows == 1 for r in counts)
+
+
 def test_quote_inside_a_field_is_text(spark):
     content = 'user_id,track_id,listen_time,device\n1,2,2025-03-01 10:00:00,6" phone\n3,4,2025-03-01 11:00:00,"a, ""b""\nc"\n'
     objects = spark.createDataFrame([("a.csv", content)], "path string, content string")
