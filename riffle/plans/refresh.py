@@ -6,6 +6,9 @@ records to the Parquet play log exactly once, and rewrites the genre and
 hourly KPI tables from the whole log, ordered by their key (both are small:
 one row per genre, one per hour). A run stopped at any point is simply
 run again.
+
+Plays are counted per track before they meet the catalogue, and both are then sorted:
+a broadcast would send the catalogue through the driver again in every refresh.
 """
 
 from __future__ import annotations
@@ -61,7 +64,7 @@ def refresh_hourly(
     Counts and KPIs change in one step. A second refresh on one date replaces its KPIs.
     """
     kept = KeptTables(spark, state_root)
-    clean = catalogue.clean_tracks(tracks)
+    clean = catalogue.clean_tracks(tracks).hint("merge")
 
     def sums(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour", "track_id").agg(F.sum("n").alias("n"))

@@ -4,6 +4,9 @@ Every user gets a number when first seen. The listeners of a key, such as an hou
 or a genre, are then bitmaps over these numbers, cut into buckets of 32,768 users.
 Bitmaps of different batches merge by a bitwise or, so a new batch never reads old
 pairs of key and user, and a listener seen in many batches counts once.
+
+The table of numbered users is joined by sorting both sides. A broadcast would send
+all known users through the driver again for every batch.
 """
 
 from __future__ import annotations
@@ -44,9 +47,9 @@ def merged_listeners(bitmaps: DataFrame, key: str) -> DataFrame:
 def add_listeners(tables: KeptTables, change: Change, pairs: DataFrame, key: str) -> None:
     """Take in pairs of ``key`` and ``user_id``, each once, in which a batch's users listened."""
     known = tables.read("users", _USERS)
-    unknown = change.scratch(pairs.select("user_id").distinct().join(known, "user_id", "left_anti"))
+    unknown = change.scratch(pairs.select("user_id").distinct().join(known.hint("merge"), "user_id", "left_anti"))
     change.add("users", numbered(unknown, known.count() + 1), lambda users: users)
-    bit = pairs.join(change.read("users", _USERS), "user_id").select(
+    bit = pairs.join(change.read("users", _USERS).hint("merge"), "user_id").select(
         key, F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number").alias("bit")
     )
     # All bits of a bucket meet before they become a bitmap, else every task would make one for each.
