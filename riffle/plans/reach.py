@@ -54,6 +54,7 @@ def refresh_reach(spark: SparkSession, objects_root: str, state_root: str, clean
     as bitmaps per date and genre, so late plays correct their periods and no old file is read again.
     """
     kept = KeptTables(spark, state_root)
+    clean = clean.hint("merge")  # a broadcast would pass through the driver in every refresh
 
     def take(batch: DataFrame, change: Change) -> None:
         add_listeners(kept, change, change.scratch(_slots(batch, clean)), "slot")
