@@ -14,6 +14,31 @@ from riffle.functions.text import decimal_value, engagement_score
 from riffle.operators.cleaning import drop_incomplete, replace_null_tokens
 
 
+_PARTS = 16
+
+
+def dealt_by_track(valid: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The plays dealt out by track and ``part``, one of 16 parts of the listeners.
+
+    A hit track can hold a tenth of all plays, too many for one task. Plays per track
+    and listener can then be counted, and :func:`join_tracks` applied, without moving
+    them again. ``tasks`` defaults to the session's number of shuffle partitions.
+    """
+    part = F.pmod(F.xxhash64("user_id"), F.lit(_PARTS)).cast("int")
+    keys = ["track_id", "part"]
+    return valid.withColumn("part", part).repartition(*([tasks] if tasks else []), *keys)
+
+
+def join_tracks(dealt: DataFrame, per_track: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows from :func:`dealt_by_track` joined to catalogue rows by track.
+
+    Every part meets its own copy of the catalogue rows. These are held in memory, a
+    slice in each task, so the plays need no sorting.
+    """
+    copies = per_track.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    return dealt.join(copies.hint("shuffle_hash"), ["track_id", "part"], how).drop("part")
+
+
 def clean_tracks(tracks: DataFrame) -> DataFrame:
     """Catalogue rows with no missing value in any column, tokens counting as
     missing; values unchanged, repeats kept."""

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riffle.operators.catalogue import catalogue_rows, track_plays, with_popularity
+from riffle.operators.catalogue import catalogue_rows, dealt_by_track, join_tracks, track_plays, with_popularity
 
 
 def _top_by_count(value: str, count: str) -> Column:
@@ -259,15 +259,15 @@ def genre_kpis_by_date(valid: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def _track_user_counts(valid: DataFrame) -> DataFrame:
-    """(track_id, user_id, n): plays per track and listener."""
-    return valid.groupBy("track_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+def _track_user_counts(valid: DataFrame, tasks: int | None = None) -> DataFrame:
+    """(track_id, part, user_id, n): plays per track and listener, dealt by track and part."""
+    return dealt_by_track(valid, tasks).groupBy("track_id", "part", "user_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def artist_plays(valid: DataFrame, clean: DataFrame) -> DataFrame:
+def artist_plays(valid: DataFrame, clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per artists text (never split): joined rows, distinct listeners, distinct tracks."""
     artist_rows = clean.groupBy("track_id", "artists").agg(F.count(F.lit(1)).alias("k"))
-    joined = _track_user_counts(valid).join(artist_rows, "track_id")
+    joined = join_tracks(_track_user_counts(valid, tasks), artist_rows)
     return joined.groupBy("artists").agg(
         F.sum(F.col("n") * F.col("k")).cast("bigint").alias("plays"),
         F.count_distinct("user_id").cast("bigint").alias("unique_listeners"),

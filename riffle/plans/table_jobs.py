@@ -33,6 +33,10 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays.valid_plays(tables.plays(spark, tables_dir))
 
 
+def _tasks(spark: SparkSession, tables_dir: str) -> int:
+    return tables.tasks_for(tables.plays(spark, tables_dir))
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.clean_tracks(tables.tracks(spark, tables_dir))
 
@@ -126,7 +130,7 @@ def genre_kpis_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def artist_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.artist_plays(_valid(spark, tables_dir), _clean(spark, tables_dir))
+    return kpis.artist_plays(_valid(spark, tables_dir), _clean(spark, tables_dir), _tasks(spark, tables_dir))
 
 
 def top_artist_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
