@@ -339,16 +339,19 @@ def user_listening_summary(valid: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def orphan_plays(valid: DataFrame, clean: DataFrame, raw_tracks: DataFrame) -> DataFrame:
+def orphan_plays(
+    valid: DataFrame, clean: DataFrame, raw_tracks: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Plays of tracks the clean catalogue lacks, per track: plays, distinct
-    listeners, and whether a raw catalogue row (removed by cleaning) has it."""
+    listeners, and whether a raw catalogue row (removed by cleaning) has it.
+
+    Plays shrink to one row per track before they meet the catalogue."""
     known = clean.select("track_id").distinct()
-    orphans = _track_user_counts(valid).join(known, "track_id", "left_anti")
-    per_track = orphans.groupBy("track_id").agg(
+    per_track = _track_user_counts(valid, tasks).groupBy("track_id").agg(
         F.sum("n").cast("bigint").alias("plays"), F.count(F.lit(1)).cast("bigint").alias("listeners")
     )
     raw = raw_tracks.select("track_id").where(F.col("track_id").isNotNull()).distinct().withColumn("raw", F.lit(True))
-    return per_track.join(raw, "track_id", "left").select(
+    return per_track.join(known, "track_id", "left_anti").join(raw, "track_id", "left").select(
         "track_id", "plays", "listeners", F.coalesce(F.col("raw"), F.lit(False)).alias("in_catalogue")
     )
 

@@ -150,7 +150,8 @@ def user_listening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.orphan_plays(_valid(spark, tables_dir), _clean(spark, tables_dir), tables.tracks(spark, tables_dir))
+    raw = tables.tracks(spark, tables_dir)
+    return kpis.orphan_plays(_valid(spark, tables_dir), _clean(spark, tables_dir), raw, _tasks(spark, tables_dir))
 
 
 def approx_unique_listeners_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from riffle.operators import catalogue, kpis
 TASKS = 37
 QUERIES = {
     "artist_plays": lambda valid, clean: kpis.artist_plays(valid, clean, TASKS),
+    "orphan_plays": lambda valid, clean: kpis.orphan_plays(valid, clean, clean, TASKS),
 }
 
 
