@@ -56,17 +56,20 @@ def weekly_track_chart(valid: DataFrame, clean: DataFrame, places: int = 50) ->
     )
 
 
-def listening_sessions(valid: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def listening_sessions(valid: DataFrame, gap_minutes: int = 30, tasks: int | None = None) -> DataFrame:
     """Per listener and session: its start, end, plays and distinct tracks.
 
     A play at most ``gap_minutes`` after the one before belongs to its session.
     Plays are cut into stretches within each day first, so that a heavy
     listener's plays are ordered by many tasks; the stretches, far fewer, are
-    then joined across midnight.
+    then joined across midnight. Both steps are dealt to ``tasks`` tasks (by default
+    the session's number of shuffle partitions).
     """
+    number = [tasks] if tasks else []
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     by_day = Window.partitionBy("user_id", "listen_date").orderBy("listen_ts")
-    played = with_listen_date(valid).groupBy("user_id", "listen_date", "listen_ts", "track_id").agg(
+    dealt = with_listen_date(valid.repartition(*number, "user_id", F.to_date("listen_ts")))
+    played = dealt.groupBy("user_id", "listen_date", "listen_ts", "track_id").agg(
         F.count(F.lit(1)).alias("n")
     )
     before = F.lag("listen_ts").over(by_day)
@@ -78,6 +81,7 @@ def listening_sessions(valid: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.max("listen_ts").alias("last"))
         .groupBy("user_id", "listen_date", "stretch")
         .agg(F.max("last").alias("last"), F.collect_list(F.struct("track_id", "n")).alias("tracks"))
+        .repartition(*number, "user_id")
     )
     of_user = Window.partitionBy("user_id").orderBy("stretch")
     ended = F.lag("last").over(of_user)

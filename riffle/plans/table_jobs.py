@@ -334,7 +334,7 @@ def play_log_by_date(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listeners.listening_sessions(_valid(spark, tables_dir))
+    return listeners.listening_sessions(_valid(spark, tables_dir), tasks=_tasks(spark, tables_dir))
 
 
 def signup_cohort_listening(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from riffle.operators import catalogue, kpis
+from riffle.operators import catalogue, kpis, listeners
 
 TASKS = 37
 QUERIES = {
     "artist_plays": lambda valid, clean: kpis.artist_plays(valid, clean, TASKS),
     "orphan_plays": lambda valid, clean: kpis.orphan_plays(valid, clean, clean, TASKS),
+    "listening_sessions": lambda valid, clean: listeners.listening_sessions(valid, tasks=TASKS),
 }
 
 
