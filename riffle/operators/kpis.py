@@ -306,12 +306,12 @@ def genre_hour_profile(valid: DataFrame, clean: DataFrame) -> DataFrame:
     return per.select("track_genre", "hour", "plays", (F.col("plays") / total).cast("double").alias("share"))
 
 
-def unique_listeners_per_genre(valid: DataFrame, clean: DataFrame) -> DataFrame:
+def unique_listeners_per_genre(valid: DataFrame, clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per genre: exact distinct listeners over its joined rows."""
     genres = clean.select("track_id", "track_genre").distinct()
-    pairs = valid.select("track_id", "user_id").distinct()
+    pairs = dealt_by_track(valid.select("track_id", "user_id"), tasks).distinct()
     return (
-        pairs.join(genres, "track_id")
+        join_tracks(pairs, genres)
         .select("track_genre", "user_id")
         .distinct()
         .groupBy("track_genre")

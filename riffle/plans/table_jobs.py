@@ -142,7 +142,7 @@ def genre_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_listeners_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.unique_listeners_per_genre(_valid(spark, tables_dir), _clean(spark, tables_dir))
+    return kpis.unique_listeners_per_genre(_valid(spark, tables_dir), _clean(spark, tables_dir), _tasks(spark, tables_dir))
 
 
 def user_listening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ QUERIES = {
     "artist_plays": lambda valid, clean: kpis.artist_plays(valid, clean, TASKS),
     "orphan_plays": lambda valid, clean: kpis.orphan_plays(valid, clean, clean, TASKS),
     "listening_sessions": lambda valid, clean: listeners.listening_sessions(valid, tasks=TASKS),
+    "unique_listeners_per_genre": lambda valid, clean: kpis.unique_listeners_per_genre(valid, clean, TASKS),
 }
 
 
