@@ -32,7 +32,7 @@ def _top_by_count(value: str, count: str) -> Column:
     return F.min_by(F.col(value), F.struct((-F.col(count)).alias("neg"), F.col(value).alias("v")))
 
 
-def enriched_plays(valid: DataFrame, clean: DataFrame) -> DataFrame:
+def enriched_plays(valid: DataFrame, clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each valid play with its catalogue attributes (left join, fan-out kept).
 
     This is the play-sized row set the KPIs are defined over; it is offered
@@ -41,7 +41,7 @@ def enriched_plays(valid: DataFrame, clean: DataFrame) -> DataFrame:
     cat = with_popularity(clean).select(
         "track_id", "track_genre", "artists", "duration_ms", "popularity_value", "engagement_score"
     )
-    return valid.join(cat, "track_id", "left").select(
+    return join_tracks(dealt_by_track(valid, tasks), cat, "left").select(
         "user_id",
         "track_id",
         "listen_ts",

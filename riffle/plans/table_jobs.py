@@ -102,7 +102,7 @@ def play_row_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.enriched_plays(_valid(spark, tables_dir), _clean(spark, tables_dir))
+    return kpis.enriched_plays(_valid(spark, tables_dir), _clean(spark, tables_dir), _tasks(spark, tables_dir))
 
 
 def track_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

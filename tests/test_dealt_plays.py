@@ -15,6 +15,7 @@ QUERIES = {
     "orphan_plays": lambda valid, clean: kpis.orphan_plays(valid, clean, clean, TASKS),
     "listening_sessions": lambda valid, clean: listeners.listening_sessions(valid, tasks=TASKS),
     "unique_listeners_per_genre": lambda valid, clean: kpis.unique_listeners_per_genre(valid, clean, TASKS),
+    "enriched_plays": lambda valid, clean: kpis.enriched_plays(valid, clean, TASKS),
 }
 
 
