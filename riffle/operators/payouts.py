@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riffle.operators.playback import unique_plays
+from riffle.operators.catalogue import dealt_by_track, join_tracks
 
 
-def artist_payout_shares(valid: DataFrame, clean: DataFrame) -> DataFrame:
+def artist_payout_shares(valid: DataFrame, clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per month and artists text: plays, listeners, and the share of a pool under two rules.
 
     ``play_share`` divides the pool by all plays. ``listener_share`` gives every listener
@@ -19,8 +19,9 @@ def artist_payout_shares(valid: DataFrame, clean: DataFrame) -> DataFrame:
     artists = clean.groupBy("track_id").agg(F.min("artists").alias("artists"))
     month = F.trunc(F.to_date("listen_ts"), "month")
     # Plays shrink to one row per listener, month and track before they meet the catalogue.
-    played = unique_plays(valid).groupBy(month.alias("month"), "user_id", "track_id").agg(F.count(F.lit(1)).alias("n"))
-    of_artist = played.join(artists, "track_id").groupBy("month", "user_id", "artists").agg(F.sum("n").alias("n"))
+    once = dealt_by_track(valid, tasks).select("user_id", "track_id", "part", "listen_ts").distinct()
+    played = once.groupBy(month.alias("month"), "user_id", "track_id", "part").agg(F.count(F.lit(1)).alias("n"))
+    of_artist = join_tracks(played, artists).groupBy("month", "user_id", "artists").agg(F.sum("n").alias("n"))
     of_user = Window.partitionBy("month", "user_id")
     first = F.row_number().over(of_user.orderBy("artists")) == 1  # counts each listener of the month once
     statement = (

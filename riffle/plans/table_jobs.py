@@ -362,7 +362,7 @@ def track_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def artist_payout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each artist's share of every month's payout pool, by plays and by listeners."""
-    return payouts.artist_payout_shares(_valid(spark, tables_dir), _clean(spark, tables_dir))
+    return payouts.artist_payout_shares(_valid(spark, tables_dir), _clean(spark, tables_dir), _tasks(spark, tables_dir))
 
 
 def merged_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:

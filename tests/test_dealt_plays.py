@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from riffle.operators import catalogue, kpis, listeners
+from riffle.operators import catalogue, kpis, listeners, payouts
 
 TASKS = 37
 QUERIES = {
@@ -16,6 +16,7 @@ QUERIES = {
     "listening_sessions": lambda valid, clean: listeners.listening_sessions(valid, tasks=TASKS),
     "unique_listeners_per_genre": lambda valid, clean: kpis.unique_listeners_per_genre(valid, clean, TASKS),
     "enriched_plays": lambda valid, clean: kpis.enriched_plays(valid, clean, TASKS),
+    "artist_payout_shares": lambda valid, clean: payouts.artist_payout_shares(valid, clean, TASKS),
 }
 
 
