@@ -21,7 +21,8 @@ def artist_payout_shares(valid: DataFrame, clean: DataFrame, tasks: int | None =
     # Plays shrink to one row per listener, month and track before they meet the catalogue.
     once = dealt_by_track(valid, tasks).select("user_id", "track_id", "part", "listen_ts").distinct()
     played = once.groupBy(month.alias("month"), "user_id", "track_id", "part").agg(F.count(F.lit(1)).alias("n"))
-    of_artist = join_tracks(played, artists).groupBy("month", "user_id", "artists").agg(F.sum("n").alias("n"))
+    by_user = join_tracks(played, artists).repartition(*([tasks] if tasks else []), "month", "user_id")
+    of_artist = by_user.groupBy("month", "user_id", "artists").agg(F.sum("n").alias("n"))
     of_user = Window.partitionBy("month", "user_id")
     first = F.row_number().over(of_user.orderBy("artists")) == 1  # counts each listener of the month once
     statement = (
