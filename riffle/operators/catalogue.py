@@ -14,7 +14,7 @@ from riffle.functions.text import decimal_value, engagement_score
 from riffle.operators.cleaning import drop_incomplete, replace_null_tokens
 
 
-_PARTS = 16
+_PARTS = 16  # a power of two
 
 
 def dealt_by_track(valid: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def dealt_by_track(valid: DataFrame, tasks: int | None = None) -> DataFrame:
     and listener can then be counted, and :func:`join_tracks` applied, without moving
     them again. ``tasks`` defaults to the session's number of shuffle partitions.
     """
-    part = F.pmod(F.xxhash64("user_id"), F.lit(_PARTS)).cast("int")
+    part = F.xxhash64("user_id").bitwiseAND(F.lit(_PARTS - 1)).cast("int")  # never NULL
     keys = ["track_id", "part"]
     return valid.withColumn("part", part).repartition(*([tasks] if tasks else []), *keys)
 

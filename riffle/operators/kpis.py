@@ -265,14 +265,21 @@ def _track_user_counts(valid: DataFrame, tasks: int | None = None) -> DataFrame:
 
 
 def artist_plays(valid: DataFrame, clean: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Per artists text (never split): joined rows, distinct listeners, distinct tracks."""
+    """Per artists text (never split): joined rows, distinct listeners, distinct tracks.
+
+    Plays and tracks are summed from one row per track. Only listeners need the plays
+    per track and listener, dealt once for both.
+    """
     artist_rows = clean.groupBy("track_id", "artists").agg(F.count(F.lit(1)).alias("k"))
-    joined = join_tracks(_track_user_counts(valid, tasks), artist_rows)
-    return joined.groupBy("artists").agg(
-        F.sum(F.col("n") * F.col("k")).cast("bigint").alias("plays"),
-        F.count_distinct("user_id").cast("bigint").alias("unique_listeners"),
-        F.count_distinct("track_id").cast("bigint").alias("tracks"),
-    )
+    counts = _track_user_counts(valid, tasks)
+    none = F.lit(0).cast("bigint")
+    of_tracks = counts.groupBy("track_id").agg(F.sum("n").alias("n")).join(artist_rows, "track_id")
+    sums = of_tracks.select("artists", (F.col("n") * F.col("k")).alias("plays"), none.alias("unique_listeners"), F.lit(1).alias("tracks"))
+    heard = join_tracks(counts, artist_rows).select("artists", "user_id")
+    by_user = heard.repartition(*([tasks] if tasks else []), "artists", "user_id").distinct()
+    listeners = by_user.select("artists", none.alias("plays"), F.lit(1).alias("unique_listeners"), F.lit(0).alias("tracks"))
+    columns = ("plays", "unique_listeners", "tracks")
+    return sums.unionByName(listeners).groupBy("artists").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
 
 
 def top_artist_per_genre(valid: DataFrame, clean: DataFrame) -> DataFrame:
